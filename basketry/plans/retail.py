@@ -175,3 +175,15 @@ def monthly_copurchase_trend(spark: SparkSession, root: str,
                              names: Sequence[str] = DEFAULT_PRODUCT_NAMES) -> DataFrame:
     lines = silver(spark, root)
     return B.monthly_copurchase_trend(lines, W.dim_products(lines), names)
+
+
+# DuckDB statements of the co-purchase reports for the default request.
+COPURCHASE_SHARE_SQL = B.copurchase_sql(DEFAULT_PRODUCT_NAMES)
+MONTHLY_COPURCHASE_TREND_SQL = B.monthly_copurchase_sql(DEFAULT_PRODUCT_NAMES)
+COPURCHASE_SHARE_BITMAP_SQL = C.with_silver("""
+, per_order AS (
+  SELECT orderID, count(DISTINCT productID) FILTER (WHERE productID IN (12, 49)) AS found
+  FROM silver WHERE year(orderDate) * 100 + month(orderDate) BETWEEN 202405 AND 202405 GROUP BY orderID)
+SELECT count(*) FILTER (WHERE found = 2) AS matched_orders, count(*) AS total_orders,
+       CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE found = 2) / count(*) END AS share_pct
+FROM per_order""")

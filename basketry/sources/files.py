@@ -30,7 +30,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     """
     if not path:
         raise ValueError("a CSV path is required")
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -61,19 +62,18 @@ def parquet_scan(spark: SparkSession, pattern: str, limit: int | None = None) ->
 
 
 def bronze_view(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register a named table over stored cleaned line files, without copying them.
+    """Register a named view over stored cleaned line files, without copying them.
 
-    The table reads the files in place (files added later show up on the
-    next read); the order number is exposed as decimal text.
+    The view is kept as SQL text over the folder, so every query lists the
+    files again and files added later show up on the next read.  The order
+    number is exposed as decimal text.
     """
     ident = re.sub(r"[^A-Za-z0-9_]", "_", name)
-    spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    spark.catalog.createTable(ident, path=path, source="parquet")
-    view = f"{ident}_v"
-    spark.sql(f"""CREATE OR REPLACE TEMP VIEW {view} AS
+    location = path.replace("`", "``")
+    spark.sql(f"""CREATE OR REPLACE TEMP VIEW {ident} AS
         SELECT CAST(orderID AS STRING) AS orderID, orderDate, productID, productName, customerID,
-               quantity, salesamount FROM {ident}""")
-    return spark.table(view)
+               quantity, salesamount FROM parquet.`{location}`""")
+    return spark.table(ident)
 
 
 def append_rows(df: DataFrame, target: str, schema: T.StructType) -> DataFrame:
