@@ -21,15 +21,14 @@ def expand_subsets(df: DataFrame, items: str, out: str = "subset", min_size: int
     """One row per input row and non-empty subset of ``items`` within the size range.
 
     ``items`` must hold distinct elements in the order the subsets should keep
-    (ascending for itemsets).  ``max_size=None`` means no upper bound; the
-    number of levels is then the longest array, found with one small
-    aggregate.  All other columns of ``df`` are carried along.
+    (ascending for itemsets).  ``max_size=None`` means no upper bound: every
+    subset is then produced by one ``explode`` over bit masks.  All other
+    columns of ``df`` are carried along.
     """
     if min_size < 1:
         min_size = 1
     if max_size is None:
-        longest = df.agg(F.max(F.size(items))).first()[0]
-        max_size = int(longest or 0)
+        return _all_subsets(df, items, out, min_size)
     if max_size < min_size:
         return df.withColumn(out, F.array().cast(df.schema[items].dataType)).limit(0)
 
@@ -54,3 +53,25 @@ def expand_subsets(df: DataFrame, items: str, out: str = "subset", min_size: int
                   .drop(tmp_pick))
     # Rows not yet stopped after the last level hold exactly max_size items.
     return cur.where(F.size(F.col(out)) >= min_size).drop(tmp_last, tmp_done)
+
+
+# Widest array whose subsets can be enumerated by a 64-bit mask.
+MAX_MASK_ITEMS = 62
+
+
+def _all_subsets(df: DataFrame, items: str, out: str, min_size: int) -> DataFrame:
+    """Every subset of at least ``min_size`` elements, one row each, via bit masks.
+
+    Mask ``m`` selects the elements whose bit is set, so the elements keep
+    their order.  An array wider than 62 elements has more subsets than any
+    job could emit; it raises an error rather than being cut.
+    """
+    n = F.size(F.col(items))
+    guarded = F.when(n > MAX_MASK_ITEMS, F.raise_error(F.lit(
+        f"more than {MAX_MASK_ITEMS} items: too many subsets to enumerate"))).otherwise(n)
+    upper = F.pow(F.lit(2.0), guarded).cast("long") - 1
+    masks = F.when(n >= min_size, F.sequence(F.lit(1).cast("long"), upper)).otherwise(F.array().cast("array<long>"))
+    tmp = "__sub_mask"
+    cur = df.withColumn(tmp, F.explode(masks)).where(F.bit_count(F.col(tmp)) >= min_size)
+    chosen = F.filter(F.col(items), lambda x, i: F.bit_get(F.col(tmp), i) == 1)
+    return cur.withColumn(out, chosen).drop(tmp)

@@ -48,7 +48,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, out: str) -> dict[str,
     silver = _write(silver_lines(raw), f"{out}/silver")
     written = {"silver": silver}
     written["dim_products"] = _write(W.dim_products(silver), f"{out}/dim_products")
-    written["dim_date"] = _write(W.dim_date(spark), f"{out}/dim_date")
+    written["dim_date"] = _write(W.dim_date_of(silver), f"{out}/dim_date")
     written["dim_product_group"] = _write(W.dim_product_group(silver), f"{out}/dim_product_group")
     written["fact_sales"] = clustered_write(W.fact_sales(silver), f"{out}/fact_sales")
     written["order_product_sets"] = _write(B.baskets_by_month(silver), f"{out}/order_product_sets")
@@ -213,7 +213,7 @@ def _warehouse_counts_sql() -> str:
     parts = [
         _count_of("silver", C.SILVER_SQL),
         _count_of("dim_products", W.DIM_PRODUCTS_SQL),
-        "SELECT 'dim_date' AS table_name, 730 AS row_count",
+        _count_of("dim_date", W.DIM_DATE_SQL),
         _count_of("dim_product_group", W.DIM_PRODUCT_GROUP_SQL),
         _count_of("fact_sales", W.FACT_SALES_SQL),
         _count_of("order_product_sets", B.BASKETS_BY_MONTH_SQL),

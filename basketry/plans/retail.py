@@ -113,6 +113,11 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
     return W.dim_products(silver(spark, root))
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar of every day between the first and last order date of the silver lines."""
+    return W.dim_date_of(silver(spark, root))
+
+
 def dim_product_group(spark: SparkSession, root: str) -> DataFrame:
     return W.dim_product_group(silver(spark, root))
 
@@ -171,6 +176,13 @@ def copurchase_share_bitmap(spark: SparkSession, root: str, ids: Sequence[int] =
     return B.copurchase_share_bitmap(B.basket_bitmaps(silver(spark, root)), ids, first, last)
 
 
+def copurchase_share_baskets(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
+                             first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
+    """The co-purchase share from per-order, per-date baskets (the pre-aggregated route)."""
+    lines = silver(spark, root)
+    return B.copurchase_share_baskets(B.baskets_by_date(lines), W.dim_products(lines), names, first, last)
+
+
 def monthly_copurchase_trend(spark: SparkSession, root: str,
                              names: Sequence[str] = DEFAULT_PRODUCT_NAMES) -> DataFrame:
     lines = silver(spark, root)
