@@ -160,3 +160,21 @@ QUALIFY row_number() OVER (PARTITION BY orderID, orderDate, customerID, productI
 def with_silver(sql: str) -> str:
     """Prefix a DuckDB statement with the silver table as a CTE named ``silver``."""
     return f"WITH silver AS ({SILVER_SQL})\n{sql}"
+
+
+# The quarantined rows stated in DuckDB SQL, used by the tests.
+QUARANTINE_SQL = r"""
+WITH c AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS INTEGER) END AS clean_id
+  FROM (SELECT *, regexp_replace(CASE WHEN starts_with(orderID, 'ORD-') THEN substr(orderID, 5) ELSE orderID END,
+                                 '^\s+|\s+$', '', 'g') AS t FROM order_lines))
+SELECT orderID AS raw_orderID, orderdate, productID, productName, customerID, quantity, salesamount, batch_id,
+       source_file,
+       CASE WHEN clean_id IS NULL THEN 'bad_order_id' WHEN orderdate IS NULL THEN 'null_orderDate'
+            WHEN productID IS NULL THEN 'null_productID' WHEN productName IS NULL THEN 'null_productName'
+            WHEN customerID IS NULL THEN 'null_customerID' WHEN quantity IS NULL THEN 'null_quantity'
+            WHEN salesamount IS NULL THEN 'null_salesamount' WHEN quantity <= 0 THEN 'quantity_not_positive'
+            WHEN salesamount < 0 THEN 'amount_negative' END AS reason
+FROM c
+WHERE clean_id IS NULL OR orderdate IS NULL OR productID IS NULL OR productName IS NULL OR customerID IS NULL
+   OR quantity IS NULL OR salesamount IS NULL OR quantity <= 0 OR salesamount < 0"""

@@ -15,7 +15,7 @@ path and per task, however skewed the paths are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.subsets import expand_subsets
@@ -51,7 +51,6 @@ def frequent_items(support: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 def top_frequent_items(frequent: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most supported items (ties by item) with rank and percentage."""
-    from pyspark.sql import Window
     order = [F.col("support_count").desc(), F.col("item").asc()]
     top = frequent.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "item",
@@ -295,3 +294,66 @@ SELECT count(*) AS node_count FROM (
   SELECT DISTINCT orderID, path, productID FROM nodes
   WHERE productID >= 40 AND regexp_matches(path, 'null:.*:20:.*:30:.*')
     AND orderID IN (SELECT orderID FROM silver WHERE productID = 40))""")
+FREQUENT_ITEMS_SQL = f"""
+SELECT productID, support_count, total_transactions, support_count / total_transactions AS support_ratio,
+       0.01 AS min_support_threshold
+FROM ({ITEM_SUPPORT_SQL}) WHERE support_count / total_transactions >= 0.01"""
+TOP_FREQUENT_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY support_count DESC, productID) AS INTEGER) AS rank, productID, support_count,
+       support_ratio, 100.0 * support_ratio AS support_percentage
+FROM ({FREQUENT_ITEMS_SQL}) ORDER BY support_count DESC, productID LIMIT 10"""
+
+
+def _conditional_patterns_sql() -> str:
+    from basketry.operators.itemsets import ITEMSET_SUPPORT_SQL
+    return f"""
+SELECT itemset[len(itemset)] AS productID, itemset[1:len(itemset) - 1] AS subset, support_count AS support
+FROM ({ITEMSET_SUPPORT_SQL}) WHERE itemset_size BETWEEN 3 AND 6"""
+
+
+# The support of an item with a subset of its path is the order count of the
+# whole itemset, so sizes 2-5 of subsets are the itemsets of sizes 3-6.
+CONDITIONAL_PATTERNS_SQL = _conditional_patterns_sql()
+
+# Generic transactions: items compared exactly, null items ignored.
+TXN_ITEM_SUPPORT_SQL = """
+SELECT item_id, count(DISTINCT transaction_id) AS support_count,
+       (SELECT count(DISTINCT transaction_id) FROM txn_lines) AS total_transactions
+FROM txn_lines WHERE item_id IS NOT NULL GROUP BY item_id"""
+TXN_FREQUENT_ITEMS_SQL = f"""
+SELECT item_id, support_count, total_transactions, support_count / total_transactions AS support_ratio,
+       0.01 AS min_support_threshold
+FROM ({TXN_ITEM_SUPPORT_SQL}) WHERE support_count / total_transactions >= 0.01"""
+TXN_TOP_FREQUENT_ITEMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY support_count DESC, item_id) AS INTEGER) AS rank, item_id, support_count,
+       support_ratio, 100.0 * support_ratio AS support_percentage
+FROM ({TXN_FREQUENT_ITEMS_SQL}) ORDER BY support_count DESC, item_id LIMIT 10"""
+TXN_PREFIX_PATHS_SQL = """
+WITH b AS (SELECT transaction_id, list_sort(list(DISTINCT item_id) FILTER (WHERE item_id IS NOT NULL)) AS items,
+                  min("timestamp") AS ts FROM txn_lines GROUP BY transaction_id)
+SELECT transaction_id, items[pos] AS item_id, CAST(pos AS INTEGER) AS item_position,
+       array_to_string(list_concat(['null'], items[1:pos - 1]), ':') AS path, CAST(pos AS INTEGER) AS path_depth,
+       1 AS frequency, ts AS "timestamp"
+FROM (SELECT *, unnest(range(1, len(items) + 1)) AS pos FROM b)"""
+
+# Subsets of a path enumerated by bit masks: mask m keeps the items whose bit is set.
+_MASKED = "list_filter(path_items, lambda x, i: ((m >> (i - 1)) & 1) = 1)"
+CONDITIONAL_SUBSETS_SQL = _over_nodes(f"""
+SELECT orderID, productID, path, {_MASKED} AS subset
+FROM (SELECT *, unnest(range(1, (CAST(1 AS BIGINT) << len(path_items)))) AS m
+      FROM nodes WHERE productID = 49 AND len(path_items) > 0)""")
+REPEATED_PATH_PATTERNS_SQL = _over_nodes(f"""
+, pw AS (SELECT productID, path_items, count(*) AS w FROM nodes GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT productID, {_MASKED} AS subset, CAST(sum(w) AS BIGINT) AS support
+FROM (SELECT *, unnest(range(1, (CAST(1 AS BIGINT) << len(path_items)))) AS m FROM pw WHERE len(path_items) >= 4)
+WHERE bit_count(m) >= 4 GROUP BY 1, 2""")
+PRUNED_PATTERNS_SQL = _over_nodes("""
+, pairs AS (SELECT productID, unnest(path_items) AS path_item FROM nodes)
+, c AS (SELECT productID, path_item, count(*) AS pair_count FROM pairs GROUP BY 1, 2)
+, pw AS (SELECT productID, path_items, count(*) AS w FROM nodes GROUP BY 1, 2)
+, k AS (SELECT e.productID, e.path_items, any_value(e.w) AS w, list_sort(list(e.path_item)) AS kept
+        FROM (SELECT productID, path_items, w, unnest(path_items) AS path_item FROM pw) e
+        JOIN c USING (productID, path_item) WHERE c.pair_count <= 300 GROUP BY 1, 2)
+SELECT productID, list_filter(kept, lambda x, i: ((m >> (i - 1)) & 1) = 1) AS subset, CAST(sum(w) AS BIGINT) AS support
+FROM (SELECT *, unnest(range(1, (CAST(1 AS BIGINT) << len(kept)))) AS m FROM k WHERE len(kept) >= 4)
+WHERE bit_count(m) >= 4 GROUP BY 1, 2 HAVING sum(w) >= 2""")

@@ -58,3 +58,16 @@ def clustered_write(spark: SparkSession, root: str, out: str | None = None) -> D
     """Write the sales fact partitioned by month and sorted by key; return it read back."""
     out = out or scratch_dir(spark, "fact_sales")
     return files.clustered_write(W.fact_sales(silver(spark, root)), out)
+
+
+# DuckDB statements of the same results, used by the tests.
+def _storage_sql():
+    from basketry.operators.quality import with_cleaned
+    from basketry.operators.star import FACT_SALES_SQL
+    bronze = with_cleaned("SELECT CAST(orderID AS VARCHAR) AS orderID, orderDate, productID, productName, "
+                          "customerID, quantity, salesamount FROM cleaned")
+    clustered = f"SELECT *, CAST(year(orderDate) * 100 + month(orderDate) AS INTEGER) AS yyyymm FROM ({FACT_SALES_SQL})"
+    return bronze, clustered
+
+
+BRONZE_VIEW_SQL, CLUSTERED_WRITE_SQL = _storage_sql()

@@ -12,6 +12,16 @@ from tests.oracle import assert_same
 CASES = [
     (M.item_support, P.ITEM_SUPPORT_SQL),
     (M.prefix_paths, P.PREFIX_PATHS_SQL),
+    (M.frequent_items, P.FREQUENT_ITEMS_SQL),
+    (M.top_frequent_items, P.TOP_FREQUENT_ITEMS_SQL),
+    (M.conditional_patterns, P.CONDITIONAL_PATTERNS_SQL),
+    (M.conditional_subsets, P.CONDITIONAL_SUBSETS_SQL),
+    (M.repeated_path_patterns, P.REPEATED_PATH_PATTERNS_SQL),
+    (M.pruned_patterns, P.PRUNED_PATTERNS_SQL),
+    (M.txn_item_support, P.TXN_ITEM_SUPPORT_SQL),
+    (M.txn_frequent_items, P.TXN_FREQUENT_ITEMS_SQL),
+    (M.txn_top_frequent_items, P.TXN_TOP_FREQUENT_ITEMS_SQL),
+    (M.txn_prefix_paths, P.TXN_PREFIX_PATHS_SQL),
     (M.path_arrays, P.PATH_ARRAYS_SQL),
     (M.suffix_counts, P.SUFFIX_COUNTS_SQL),
     (M.suffix_counts_by_path, P.SUFFIX_COUNTS_BY_PATH_SQL),
