@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 # Order numbers arrive as text such as ``ORD-000123``; this prefix is dropped.
 ORDER_PREFIX = "ORD-"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a value: space, tab, newline, vertical
+# tab, form feed and carriage return.
+EDGE_SPACE = " \t\n\u000b\f\r"
+DIGITS = "0123456789"
 
 
 def strip_edges(col: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(EDGE_SPACE))
+
+
+def is_integer_text(text: Column) -> Column:
+    """True for an optionally signed run of decimal digits (no regex, stays in generated code)."""
+    signed = F.substring(text, 1, 1).isin("+", "-")
+    body = F.when(signed, F.substring(text, 2, 1 << 30)).otherwise(text)
+    return (F.length(body) > 0) & (F.length(F.translate(body, DIGITS, "")) == 0)
 
 
 def clean_order_id(raw: Column) -> Column:
@@ -29,7 +38,7 @@ def clean_order_id(raw: Column) -> Column:
     rest = F.when(raw.startswith(ORDER_PREFIX), F.substring(raw, len(ORDER_PREFIX) + 1, 1 << 30)) \
         .otherwise(raw)
     rest = strip_edges(rest)
-    return F.when(rest.rlike(_INTEGER_TEXT), rest.try_cast("int")).cast("int")
+    return F.when(is_integer_text(rest), rest.try_cast("int")).cast("int")
 
 
 def yyyymm(date_col: Column) -> Column:
