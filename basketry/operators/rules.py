@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.orders import itemset_key
 from basketry.functions.subsets import expand_subsets
+from basketry.session import checkpoint_root
 
 
 def baskets(tx: DataFrame) -> DataFrame:
@@ -29,7 +30,9 @@ def frequent_itemsets(basket_rows: DataFrame, min_support: float = 0.01,
     """All itemsets (singletons included) in at least ``min_support * N`` baskets.
 
     ``N`` counts every basket, empty ones included.  Columns: ``itemset``
-    (ascending), ``itemset_size`` and ``support_count``.
+    (ascending), ``itemset_size`` and ``support_count``.  FP-growth hands back
+    its itemsets lazily, so every use would grow the trees again; the result
+    is checkpointed once to the session's checkpoint folder instead.
     """
     model = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=1.0).fit(
         basket_rows.select("items"))
@@ -38,7 +41,8 @@ def frequent_itemsets(basket_rows: DataFrame, min_support: float = 0.01,
     found = found.withColumn("itemset_size", F.size("itemset").cast("int"))
     if max_size is not None:
         found = found.where(F.col("itemset_size") <= F.lit(max_size))
-    return found.select("itemset", "itemset_size", "support_count")
+    checkpoint_root(basket_rows.sparkSession)
+    return found.select("itemset", "itemset_size", "support_count").checkpoint(eager=True)
 
 
 def frequent_patterns(itemsets: DataFrame) -> DataFrame:

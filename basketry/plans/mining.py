@@ -17,6 +17,7 @@ from basketry.operators import itemsets as I
 from basketry.operators import paths as P
 from basketry.operators import rules as R
 from basketry.plans.common import silver
+from basketry.session import checkpoint_root
 from basketry.sources.files import read_table
 
 _RETAIL = {"tid": "orderID", "item": "productID", "ts": "orderDate"}
@@ -164,8 +165,14 @@ def approx_frequent_pairs(spark: SparkSession, root: str, min_share: float = 0.0
     return I.frequent_pairs(silver(spark, root), min_share, error)
 
 
+def _baskets(tx: DataFrame) -> DataFrame:
+    """Per-transaction item sets, checkpointed once: FP-growth and the basket total both read them."""
+    checkpoint_root(tx.sparkSession)
+    return R.baskets(tx).checkpoint(eager=True)
+
+
 def _patterns(tx: DataFrame, min_support: float, max_size: int | None) -> DataFrame:
-    return R.frequent_patterns(R.frequent_itemsets(R.baskets(tx), min_support, max_size))
+    return R.frequent_patterns(R.frequent_itemsets(_baskets(tx), min_support, max_size))
 
 
 def frequent_patterns(spark: SparkSession, root: str, min_support: float = 0.01,
@@ -182,9 +189,11 @@ def pattern_size_stats(spark: SparkSession, root: str, min_support: float = 0.01
     return R.pattern_size_stats(frequent_patterns(spark, root, min_support))
 
 
-def _rule_counts(tx: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    itemsets = R.frequent_itemsets(R.baskets(tx), min_support)
-    return R.rule_counts(itemsets, P.transaction_count(tx), min_confidence)
+def _rule_counts(tx: DataFrame, min_support: float, min_confidence: float,
+                 basket_rows: DataFrame | None = None) -> DataFrame:
+    basket_rows = _baskets(tx) if basket_rows is None else basket_rows
+    itemsets = R.frequent_itemsets(basket_rows, min_support)
+    return R.rule_counts(itemsets, basket_rows.agg(F.count(F.lit(1))).scalar(), min_confidence)
 
 
 def association_rules(spark: SparkSession, root: str, min_support: float = 0.01,
@@ -206,6 +215,6 @@ def top_rules(spark: SparkSession, root: str, k: int = 20, min_support: float =
 
 def basket_recommendations(spark: SparkSession, root: str, min_support: float = 0.01,
                            min_confidence: float = 0.5) -> DataFrame:
-    tx = retail_transactions(spark, root)
-    counted = _rule_counts(tx, min_support, min_confidence)
-    return R.recommendations(R.baskets(tx), counted).withColumnRenamed("tid", "orderID")
+    basket_rows = _baskets(retail_transactions(spark, root))
+    counted = _rule_counts(None, min_support, min_confidence, basket_rows)
+    return R.recommendations(basket_rows, counted).withColumnRenamed("tid", "orderID")
