@@ -61,7 +61,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def first_failure(cleaned: DataFrame | None = None) -> Column:
+def first_failure() -> Column:
     """The name of the first per-row rule a cleaned line breaks, else null."""
     expr = None
     for reason, column, test in QUARANTINE_REASONS:
@@ -114,7 +114,7 @@ def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
     ``raw_orderID``; together with the valid lines they are exactly the input.
     """
     cleaned = clean_sales(raw.withColumn("raw_orderID", F.col("orderID")))
-    tagged = cleaned.withColumn("reason", first_failure(cleaned))
+    tagged = cleaned.withColumn("reason", first_failure())
     return tagged.where(F.col("reason").isNotNull()).select(
         "raw_orderID", F.col("orderDate").alias("orderdate"), "productID", "productName",
         "customerID", "quantity", "salesamount", "batch_id", "source_file", "reason")

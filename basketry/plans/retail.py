@@ -148,10 +148,14 @@ def baskets_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_basket_partials(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Store partial baskets per load batch (one folder per batch) and merge them on read."""
+    """Store partial baskets per load batch (one folder per batch) and merge them on read.
+
+    Storing a batch again replaces only that batch's folder, so partials are
+    never counted twice.
+    """
     out = out or scratch_dir(spark, "basket_partials")
     (B.partial_baskets(silver(spark, root)).write.mode("overwrite")
-     .partitionBy("batch_id").parquet(out))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
     return B.merge_basket_partials(spark.read.parquet(out))
 
 

@@ -102,7 +102,8 @@ def clustered_write(df: DataFrame, path: str, date_col: str = "orderDate",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.withColumn("yyyymm", yyyymm(F.col(date_col)))
     out = out.repartitionByRange(n, "yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by)
-    writer = out.write.mode("overwrite").partitionBy("yyyymm")
+    # A full replace: months absent from the new rows must not survive.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("yyyymm")
     for col in bloom:
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)
