@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.orders import clean_order_id
 
-# The line key of an order line and the seven columns of the line contract.
+# The line key of an order line and the seven columns of the line schema.
 LINE_KEY = ("orderID", "orderDate", "customerID", "productID")
 LINE_COLUMNS = ("orderID", "orderDate", "productID", "productName", "customerID",
                 "quantity", "salesamount")
@@ -97,7 +97,7 @@ def latest_per_key(df: DataFrame, keys, order_by) -> DataFrame:
 def silver_lines(raw: DataFrame) -> DataFrame:
     """Valid, deduplicated order lines: the silver table.
 
-    A line is valid when its order number parses, no contract column is null,
+    A line is valid when its order number parses, no line column is null,
     the quantity is positive and the amount is not negative.  Among valid
     lines with the same (orderID, orderDate, customerID, productID) the one of
     the highest batch wins; ties go to the greatest name, then quantity, then

@@ -112,16 +112,16 @@ def refresh_paths(spark: SparkSession, root: str, table: str | None = None) -> D
     return spark.read.parquet(tables.write_version(nodes, table))
 
 
-def upsert_latest(spark: SparkSession, root: str, table: str | None = None, rounds: int = 3) -> DataFrame:
+def upsert_latest(spark: SparkSession, root: str, table: str | None = None, steps: int = 3) -> DataFrame:
     """Merge the cleaned lines into a stored table batch range by batch range.
 
-    Every row is merged; the batch IDs are only split into ``rounds``
+    Every row is merged; the batch IDs are only split into ``steps``
     consecutive ranges to show the table being updated load after load.
     """
     table = table or scratch_dir(spark, "upsert")
     cleaned = clean_sales(order_lines(spark, root))
     merged = None
-    for lo, hi in batch_ranges(cleaned, rounds):
+    for lo, hi in batch_ranges(cleaned, steps):
         merged = merge_batch(spark, table, cleaned.where(F.col("batch_id").between(lo, hi)))
     return merged if merged is not None else cleaned.limit(0)
 
@@ -141,7 +141,7 @@ LANDED_CSV_SCHEMA = ("orderID string, orderdate date, productID int, productName
 
 
 class ValidationFailed(RuntimeError):
-    """Raised when cleaned lines break the line contract; ``report`` holds every check."""
+    """Raised when cleaned lines break the line schema; ``report`` holds every check."""
 
     def __init__(self, report: DataFrame, failed: list[str]):
         super().__init__("validation failed: " + ", ".join(failed))
