@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from basketry.functions.subsets import expand_subsets
 from basketry.operators import itemsets as I
 from basketry.operators import paths as P
 from basketry.operators import rules as R
@@ -121,3 +122,40 @@ def test_rules_and_recommendations(spark, small):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     recs = M.basket_recommendations(spark, small, 0.004, 0.2)
     assert recs.where(F.size("recommended") == 0).count() == 0
+
+
+def test_ten_basket_prefix_tree_and_subsets(spark, ten):
+    nodes = P.nodes(ten)
+    tree = P.prefix_tree(nodes, P.transaction_count(ten), 0.0)
+    assert tree.count() == 29
+    above_one = {(r["item"], r["path"]): r["support_count"] for r in tree.where("support_count > 1").collect()}
+    assert above_one == {("A", "null"): 6, ("B", "null:A"): 4, ("B", "null"): 2, ("C", "null:A"): 2}
+    subsets = expand_subsets(R.baskets(ten), "items", "itemset", 2, 6)
+    assert subsets.count() == 155
+    assert subsets.select("itemset").distinct().count() == 113
+
+
+def test_ten_basket_share_of_a_and_b(spark, ten):
+    baskets = R.baskets(ten)
+    both = baskets.where(F.array_contains("items", "A") & F.array_contains("items", "B")).count()
+    assert 100.0 * both / baskets.count() == 40.0
+
+
+def test_two_line_order_keys(spark):
+    # A made-up order of 2024-09-28 with two lines: Cheese and Mushrooms.
+    import datetime as dt
+    from basketry.operators import star as W
+    lines = spark.createDataFrame(
+        [(1, dt.date(2024, 9, 28), 4, "Cheese", "c", 3, 272.37, 1),
+         (1, dt.date(2024, 9, 28), 49, "Mushrooms", "c", 5, 306.45, 1)],
+        "orderID int, orderDate date, productID int, productName string, customerID string, quantity int, "
+        "salesamount double, batch_id bigint")
+    group = W.dim_product_group(lines).first()
+    assert (group["productGroupID"], group["productGroupName"], group["productGroupKey"]) == (
+        "4-49", "Cheese-Mushrooms", "4766F2881952C2B6522ADA473B3F1077")
+    itemset = I.fact_itemset(lines).first()
+    assert (itemset["itemset"], itemset["itemset_id"]) == ([4, 49], "78D1897B5186448E98D82CF295E4C029")
+    from basketry.operators import baskets as B
+    basket = B.baskets_by_date(lines).first()
+    assert (basket["product_set"], basket["product_count"]) == ([4, 49], 2)
+    assert basket["total_amount"] == pytest.approx(578.82)
