@@ -139,7 +139,7 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame,
 SILVER_SQL = r"""
 WITH trimmed AS (
   SELECT *, regexp_replace(CASE WHEN starts_with(orderID, 'ORD-') THEN substr(orderID, 5)
-                                ELSE orderID END, '^\s+|\s+$', '', 'g') AS order_text
+                                ELSE orderID END, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS order_text
   FROM order_lines
 ), cleaned AS (
   SELECT CASE WHEN regexp_full_match(order_text, '[+-]?[0-9]+') THEN TRY_CAST(order_text AS INTEGER) END
@@ -167,7 +167,7 @@ QUARANTINE_SQL = r"""
 WITH c AS (
   SELECT *, CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS INTEGER) END AS clean_id
   FROM (SELECT *, regexp_replace(CASE WHEN starts_with(orderID, 'ORD-') THEN substr(orderID, 5) ELSE orderID END,
-                                 '^\s+|\s+$', '', 'g') AS t FROM order_lines))
+                                 '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS t FROM order_lines))
 SELECT orderID AS raw_orderID, orderdate, productID, productName, customerID, quantity, salesamount, batch_id,
        source_file,
        CASE WHEN clean_id IS NULL THEN 'bad_order_id' WHEN orderdate IS NULL THEN 'null_orderDate'

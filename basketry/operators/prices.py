@@ -34,7 +34,7 @@ def price_range_by_product(quotes: DataFrame, products: DataFrame) -> DataFrame:
 # DuckDB statements of the same results, used by the tests.
 _PARSE_SQL = r"""
 WITH q AS (
-  SELECT *, regexp_replace(replace(translate(price_text, '₫,.', ''), '–', '-'), '^\s+|\s+$', '', 'g') AS norm
+  SELECT *, regexp_replace(replace(translate(price_text, '₫,.', ''), '–', '-'), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS norm
   FROM price_quotes
 ), p AS (
   SELECT *, CASE WHEN contains(price_text, 'K') THEN 1000.0 ELSE 1.0 END AS mult,

@@ -236,7 +236,7 @@ WITH cleaned AS (
   SELECT CASE WHEN regexp_full_match(order_text, '[+-]?[0-9]+') THEN TRY_CAST(order_text AS INTEGER) END AS orderID,
          orderdate AS orderDate, productID, productName, customerID, quantity, salesamount, batch_id, source_file
   FROM (SELECT *, regexp_replace(CASE WHEN starts_with(orderID, 'ORD-') THEN substr(orderID, 5) ELSE orderID END,
-                                 '^\s+|\s+$', '', 'g') AS order_text FROM order_lines))
+                                 '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS order_text FROM order_lines))
 SELECT * FROM cleaned
 QUALIFY row_number() OVER (PARTITION BY orderID, orderDate, customerID, productID
                            ORDER BY batch_id DESC, productName DESC NULLS LAST, quantity DESC NULLS LAST,

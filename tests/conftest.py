@@ -4,8 +4,6 @@ import pytest
 
 from basketry.session import build_session
 
-TABLES = ("order_lines", "products", "shoppers", "txn_lines", "price_quotes", "file_arrivals")
-
 
 def data_root(scale: str) -> str:
     """Folder of one data scale under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
