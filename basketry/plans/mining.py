@@ -50,27 +50,33 @@ def _node_cols(df: DataFrame, names: dict) -> DataFrame:
 # ---- item support ---------------------------------------------------------
 
 def item_support(spark: SparkSession, root: str) -> DataFrame:
+    """Orders containing each product, with the total number of orders."""
     return _named(P.item_support(retail_transactions(spark, root)), _RETAIL)
 
 
 def frequent_items(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    """Products in at least ``min_support`` of all orders."""
     return _named(P.frequent_items(P.item_support(retail_transactions(spark, root)), min_support), _RETAIL)
 
 
 def top_frequent_items(spark: SparkSession, root: str, k: int = 10, min_support: float = 0.01) -> DataFrame:
+    """The ``k`` most supported products with their support percentage."""
     support = P.item_support(retail_transactions(spark, root))
     return _named(P.top_frequent_items(P.frequent_items(support, min_support), k), _RETAIL)
 
 
 def txn_item_support(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions containing each item code, with the total number of transactions."""
     return _named(P.item_support(txn_transactions(spark, root)), _TXN)
 
 
 def txn_frequent_items(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    """Item codes in at least ``min_support`` of all transactions."""
     return _named(P.frequent_items(P.item_support(txn_transactions(spark, root)), min_support), _TXN)
 
 
 def txn_top_frequent_items(spark: SparkSession, root: str, k: int = 10, min_support: float = 0.01) -> DataFrame:
+    """The ``k`` most supported item codes with their support percentage."""
     support = P.item_support(txn_transactions(spark, root))
     return _named(P.top_frequent_items(P.frequent_items(support, min_support), k), _TXN)
 
@@ -78,10 +84,12 @@ def txn_top_frequent_items(spark: SparkSession, root: str, k: int = 10, min_supp
 # ---- prefix paths ---------------------------------------------------------
 
 def prefix_paths(spark: SparkSession, root: str, min_support: float = 0.0) -> DataFrame:
+    """Prefix-path node table of the orders: each product with the order's smaller products."""
     return _node_cols(retail_nodes(spark, root, min_support), _RETAIL)
 
 
 def txn_prefix_paths(spark: SparkSession, root: str, min_support: float = 0.0) -> DataFrame:
+    """Prefix-path node table of the generic transactions, items in code-point order."""
     return _node_cols(P.nodes(txn_transactions(spark, root), min_support), _TXN)
 
 
@@ -93,54 +101,65 @@ def path_arrays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suffix_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes per product and contiguous suffix of its prefix path."""
     return _named(P.suffix_counts(retail_nodes(spark, root)), _RETAIL)
 
 
 def suffix_counts_by_path(spark: SparkSession, root: str) -> DataFrame:
+    """Suffix counts kept apart per full prefix path."""
     return _named(P.suffix_counts_by_path(retail_nodes(spark, root)), _RETAIL)
 
 
 def conditional_subsets(spark: SparkSession, root: str, item: int = 49, path: str | None = None,
                         max_size: int | None = None) -> DataFrame:
+    """Every subset of the prefix path of each node of one product."""
     return _named(P.conditional_subsets(retail_nodes(spark, root), item, path, max_size), _RETAIL)
 
 
 def conditional_patterns(spark: SparkSession, root: str, min_size: int = 2, max_size: int | None = 5,
                          min_count: int | None = None, max_count: int | None = None) -> DataFrame:
+    """Support of each product with each subset of its prefix paths, within bounds."""
     return _named(P.conditional_patterns(retail_nodes(spark, root), min_size, max_size, min_count, max_count),
                   _RETAIL)
 
 
 def repeated_path_patterns(spark: SparkSession, root: str, min_path_count: int = 2, min_size: int = 4) -> DataFrame:
+    """Subset supports from prefix paths seen in several orders, weighted by them."""
     return _named(P.repeated_path_patterns(retail_nodes(spark, root), min_path_count, min_size), _RETAIL)
 
 
 def conditional_item_support(spark: SparkSession, root: str, min_count: int | None = None,
                              max_count: int | None = None) -> DataFrame:
+    """Pair support of each product with each earlier product of its paths."""
     return _named(P.conditional_item_support(retail_nodes(spark, root), min_count, max_count), _RETAIL)
 
 
 def annotate_path_items(spark: SparkSession, root: str, min_count: int | None = None,
                         max_count: int | None = None) -> DataFrame:
+    """Every node's path items tagged with the pair's support."""
     return _named(P.annotate_path_items(retail_nodes(spark, root), min_count, max_count), _RETAIL)
 
 
 def pruned_paths(spark: SparkSession, root: str, min_count: int = 51) -> DataFrame:
+    """Per product and path: the path items with enough pair support, and a weighted frequency."""
     return _named(P.pruned_paths(retail_nodes(spark, root), min_count), _RETAIL)
 
 
 def pruned_patterns(spark: SparkSession, root: str, min_item: int | None = None, max_item: int | None = 300,
                     min_size: int = 4, min_count: int = 2) -> DataFrame:
+    """Long patterns counted after dropping path items outside a pair-support band."""
     return _named(P.pruned_patterns(retail_nodes(spark, root), min_item, max_item, min_size, min_count), _RETAIL)
 
 
 def prefix_tree(spark: SparkSession, root: str, min_support: float = 0.0) -> DataFrame:
+    """Prefix tree as rows: node count and depth per product and path."""
     tx = retail_transactions(spark, root)
     return _named(P.prefix_tree(P.nodes(tx), P.transaction_count(tx), min_support), _RETAIL)
 
 
 def path_match_count(spark: SparkSession, root: str, anchor: int = 40, min_item: int = 40,
                      pattern: str = "null:.*:20:.*:30:.*") -> DataFrame:
+    """Nodes whose path text matches a pattern, in orders holding an anchor product."""
     tx = retail_transactions(spark, root)
     return P.path_match_count(P.nodes(tx), tx, anchor, min_item, pattern)
 
@@ -148,20 +167,24 @@ def path_match_count(spark: SparkSession, root: str, anchor: int = 40, min_item:
 # ---- itemsets, patterns and rules -----------------------------------------
 
 def fact_itemset(spark: SparkSession, root: str, min_size: int = 2, max_size: int = 6) -> DataFrame:
+    """Every product subset of size two to six of every order basket, with its hash ID."""
     return I.fact_itemset(silver(spark, root), min_size, max_size)
 
 
 def itemset_support(spark: SparkSession, root: str, ids: Sequence[str] | None = None, first: int | None = None,
                     last: int | None = None, customer: str | None = None) -> DataFrame:
+    """Orders per itemset, optionally limited to IDs, months or one customer."""
     return I.itemset_support(I.fact_itemset(silver(spark, root)), ids, first, last, customer)
 
 
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Support, both confidences and lift of every pair bought together."""
     return I.product_pair_affinity(silver(spark, root))
 
 
 def approx_frequent_pairs(spark: SparkSession, root: str, min_share: float = 0.005,
                           error: float = 0.0005) -> DataFrame:
+    """Pairs bought together in at least ``min_share`` of orders, with their share."""
     return I.frequent_pairs(silver(spark, root), min_share, error)
 
 
@@ -177,15 +200,18 @@ def _patterns(tx: DataFrame, min_support: float, max_size: int | None) -> DataFr
 
 def frequent_patterns(spark: SparkSession, root: str, min_support: float = 0.01,
                       max_size: int | None = None) -> DataFrame:
+    """Frequent product itemsets of two or more items with a stable hash ID."""
     return _patterns(retail_transactions(spark, root), min_support, max_size)
 
 
 def txn_frequent_patterns(spark: SparkSession, root: str, min_support: float = 0.01,
                           max_size: int | None = None) -> DataFrame:
+    """Frequent item-code itemsets of the generic transactions."""
     return _patterns(txn_transactions(spark, root), min_support, max_size)
 
 
 def pattern_size_stats(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    """Per itemset size: number of frequent patterns, mean and largest support."""
     return R.pattern_size_stats(frequent_patterns(spark, root, min_support))
 
 
@@ -198,23 +224,27 @@ def _rule_counts(tx: DataFrame, min_support: float, min_confidence: float,
 
 def association_rules(spark: SparkSession, root: str, min_support: float = 0.01,
                       min_confidence: float = 0.5) -> DataFrame:
+    """Association rules between product sets with support, confidence, lift, conviction."""
     counted = _rule_counts(retail_transactions(spark, root), min_support, min_confidence)
     return R.with_rule_metrics(counted).select(*R.RULE_COLUMNS)
 
 
 def txn_association_rules(spark: SparkSession, root: str, min_support: float = 0.01,
                           min_confidence: float = 0.5) -> DataFrame:
+    """Association rules between item-code sets of the generic transactions."""
     counted = _rule_counts(txn_transactions(spark, root), min_support, min_confidence)
     return R.with_rule_metrics(counted).select(*R.RULE_COLUMNS)
 
 
 def top_rules(spark: SparkSession, root: str, k: int = 20, min_support: float = 0.01,
               min_confidence: float = 0.5) -> DataFrame:
+    """The strongest ``k`` rules, labelled by the sign of their correlation."""
     return R.top_rules(_rule_counts(retail_transactions(spark, root), min_support, min_confidence), k)
 
 
 def basket_recommendations(spark: SparkSession, root: str, min_support: float = 0.01,
                            min_confidence: float = 0.5) -> DataFrame:
+    """Per order: consequents of the rules its basket triggers, minus what it holds."""
     basket_rows = _baskets(retail_transactions(spark, root))
     counted = _rule_counts(None, min_support, min_confidence, basket_rows)
     return R.recommendations(basket_rows, counted).withColumnRenamed("tid", "orderID")

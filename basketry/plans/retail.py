@@ -41,75 +41,93 @@ def quarantine_invalid_lines(spark: SparkSession, root: str, out: str | None = N
 
 
 def validate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Validation report of the cleaned lines: every check with its violation count."""
     return Q.validate_sales(C.clean_sales(order_lines(spark, root)))
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per column of the cleaned lines (a null order number includes malformed text)."""
     return Q.null_counts(C.clean_sales(order_lines(spark, root)))
 
 
 def range_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines with a non-positive quantity and with a negative amount."""
     return Q.range_violations(order_lines(spark, root))
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Line keys held by two or more cleaned lines, with their row counts."""
     return Q.duplicate_keys(C.clean_sales(order_lines(spark, root)))
 
 
 def dependency_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with several customers and products with several names."""
     return Q.dependency_violations(C.clean_sales(order_lines(spark, root)))
 
 
 def table_profile(spark: SparkSession, root: str, table: str = "order_lines") -> DataFrame:
+    """Column ordinal, name, type and row count of a stored table."""
     return Q.table_profile(read_table(spark, root, table))
 
 
 def month_filter(spark: SparkSession, root: str, first: int = S.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
+    """Silver lines dated in a month or an inclusive range of months."""
     return S.month_filter(silver(spark, root), first, last)
 
 
 def month_line_count(spark: SparkSession, root: str, first: int = S.DEFAULT_MONTH,
                      last: int | None = None) -> DataFrame:
+    """Number of silver lines dated in a month or range of months."""
     return S.month_line_count(silver(spark, root), first, last)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: lines, distinct orders and customers, units and revenue."""
     return S.monthly_sales(silver(spark, root))
 
 
 def repeat_customers(spark: SparkSession, root: str, above: float = 1) -> DataFrame:
+    """Customers averaging more than ``above`` orders per ordering day."""
     return S.repeat_customers(silver(spark, root), above)
 
 
 def product_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver lines per product."""
     return S.product_line_counts(silver(spark, root))
 
 
 def product_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Largest and smallest product revenue and the smallest product line count."""
     return S.product_extremes(silver(spark, root))
 
 
 def top_products_by_sales(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` product names (as stored) with the most sales."""
     return S.top_products_by_sales(silver(spark, root), k)
 
 
 def top_products_by_quantity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` product names with the most units and their share of the group."""
     return S.top_products_by_quantity(silver(spark, root), k)
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales per order date."""
     return S.daily_sales(silver(spark, root))
 
 
 def unit_prices(spark: SparkSession, root: str, product_id: int = 12) -> DataFrame:
+    """Unit price of every silver line of one product."""
     return S.unit_prices(silver(spark, root), product_id)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per month."""
     return S.approx_distinct_customers_by_month(silver(spark, root))
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension: the latest loaded name of each product."""
     return W.dim_products(silver(spark, root))
 
 
@@ -119,14 +137,17 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_product_group(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct whole basket with its sorted IDs, names and hash key."""
     return W.dim_product_group(silver(spark, root))
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales fact: every silver line without its name, tagged with its order's basket key."""
     return W.fact_sales(silver(spark, root))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Each ordering customer with its name from the customer master, or empty text."""
     return W.dim_customer(silver(spark, root), read_table(spark, root, "shoppers"))
 
 
@@ -140,10 +161,12 @@ def plain_star(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 
 
 def baskets_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, month and customer: sorted products, line count and amount."""
     return B.baskets_by_month(silver(spark, root))
 
 
 def baskets_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, date and customer: sorted products, line count and amount."""
     return B.baskets_by_date(silver(spark, root))
 
 
@@ -160,23 +183,27 @@ def merge_basket_partials(spark: SparkSession, root: str, out: str | None = None
 
 
 def basket_bitmaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, date and customer: distinct products, units and amount."""
     return B.basket_bitmaps(silver(spark, root))
 
 
 def copurchase_share(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
                      first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
+    """Share of the period's orders holding every named product, from the silver lines."""
     lines = silver(spark, root)
     return B.copurchase_share(lines, W.dim_products(lines), names, first, last)
 
 
 def copurchase_share_join(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
                           first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
+    """The co-purchase share from the sales fact joined to the product dimension."""
     lines = silver(spark, root)
     return B.copurchase_share_join(W.fact_sales(lines), W.dim_products(lines), names, first, last)
 
 
 def copurchase_share_bitmap(spark: SparkSession, root: str, ids: Sequence[int] = DEFAULT_PRODUCT_IDS,
                             first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
+    """The co-purchase share for product IDs from per-order product sets."""
     return B.copurchase_share_bitmap(B.basket_bitmaps(silver(spark, root)), ids, first, last)
 
 
@@ -189,6 +216,7 @@ def copurchase_share_baskets(spark: SparkSession, root: str, names: Sequence[str
 
 def monthly_copurchase_trend(spark: SparkSession, root: str,
                              names: Sequence[str] = DEFAULT_PRODUCT_NAMES) -> DataFrame:
+    """The co-purchase share of the named products for every month with lines."""
     lines = silver(spark, root)
     return B.monthly_copurchase_trend(lines, W.dim_products(lines), names)
 
