@@ -102,9 +102,16 @@ def silver_lines(raw: DataFrame) -> DataFrame:
     lines with the same (orderID, orderDate, customerID, productID) the one of
     the highest batch wins; ties go to the greatest name, then quantity, then
     amount, so exact replays collapse.
+
+    Validity leads the winner's ordering and is checked after the
+    aggregation: a valid line always beats an invalid one of the same key,
+    and keys with only invalid lines are dropped.  Filtering first would let
+    the optimizer copy the order-number parser into the scan filter and run
+    it twice per row.
     """
-    cleaned = clean_sales(raw).select(*SILVER_COLUMNS).where(valid_line())
-    return latest_per_key(cleaned, LINE_KEY, ("batch_id", "productName", "quantity", "salesamount"))
+    cleaned = clean_sales(raw).select(*SILVER_COLUMNS).withColumn("__valid", valid_line())
+    best = latest_per_key(cleaned, LINE_KEY, ("__valid", "batch_id", "productName", "quantity", "salesamount"))
+    return best.where(F.col("__valid")).select(*SILVER_COLUMNS)
 
 
 def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
