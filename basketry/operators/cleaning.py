@@ -114,6 +114,11 @@ def silver_lines(raw: DataFrame) -> DataFrame:
     return best.where(F.col("__valid")).select(*SILVER_COLUMNS)
 
 
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """Every valid cleaned line, all versions (before deduplication)."""
+    return clean_sales(raw).select(*SILVER_COLUMNS).where(valid_line())
+
+
 def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
     """The raw lines that break a per-row rule, tagged with the first broken rule.
 

@@ -126,9 +126,14 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFr
     return S.approx_distinct_customers_by_month(silver(spark, root))
 
 
+def product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Latest name per product, from the valid lines without the silver deduplication."""
+    return W.dim_products(C.valid_lines(order_lines(spark, root)))
+
+
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension: the latest loaded name of each product."""
-    return W.dim_products(silver(spark, root))
+    return product_dimension(spark, root)
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -190,15 +195,14 @@ def basket_bitmaps(spark: SparkSession, root: str) -> DataFrame:
 def copurchase_share(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
                      first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
     """Share of the period's orders holding every named product, from the silver lines."""
-    lines = silver(spark, root)
-    return B.copurchase_share(lines, W.dim_products(lines), names, first, last)
+    return B.copurchase_share(silver(spark, root), product_dimension(spark, root), names, first, last)
 
 
 def copurchase_share_join(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
                           first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
     """The co-purchase share from the sales fact joined to the product dimension."""
-    lines = silver(spark, root)
-    return B.copurchase_share_join(W.fact_sales(lines), W.dim_products(lines), names, first, last)
+    return B.copurchase_share_join(W.fact_sales(silver(spark, root)), product_dimension(spark, root), names,
+                                   first, last)
 
 
 def copurchase_share_bitmap(spark: SparkSession, root: str, ids: Sequence[int] = DEFAULT_PRODUCT_IDS,
@@ -210,15 +214,14 @@ def copurchase_share_bitmap(spark: SparkSession, root: str, ids: Sequence[int] =
 def copurchase_share_baskets(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
                              first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
     """The co-purchase share from per-order, per-date baskets (the pre-aggregated route)."""
-    lines = silver(spark, root)
-    return B.copurchase_share_baskets(B.baskets_by_date(lines), W.dim_products(lines), names, first, last)
+    return B.copurchase_share_baskets(B.baskets_by_date(silver(spark, root)), product_dimension(spark, root),
+                                      names, first, last)
 
 
 def monthly_copurchase_trend(spark: SparkSession, root: str,
                              names: Sequence[str] = DEFAULT_PRODUCT_NAMES) -> DataFrame:
     """The co-purchase share of the named products for every month with lines."""
-    lines = silver(spark, root)
-    return B.monthly_copurchase_trend(lines, W.dim_products(lines), names)
+    return B.monthly_copurchase_trend(silver(spark, root), product_dimension(spark, root), names)
 
 
 # DuckDB statements of the co-purchase reports for the default request.
