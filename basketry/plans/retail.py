@@ -91,6 +91,11 @@ def repeat_customers(spark: SparkSession, root: str, above: float = 1) -> DataFr
     return S.repeat_customers(silver(spark, root), above)
 
 
+def segment_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and customer segment (from the customer master): lines, orders, customers, units, revenue."""
+    return S.segment_sales(silver(spark, root), read_table(spark, root, "shoppers"))
+
+
 def product_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Silver lines per product."""
     return S.product_line_counts(silver(spark, root))

@@ -10,7 +10,7 @@ from basketry.plans import mining, quotes, retail
 READ_ONLY_JOBS = [
     retail.clean_sales, retail.validate_sales, retail.null_counts, retail.range_violations, retail.duplicate_keys,
     retail.dependency_violations, retail.table_profile, retail.month_filter, retail.month_line_count,
-    retail.monthly_sales, retail.repeat_customers, retail.product_line_counts, retail.product_extremes,
+    retail.monthly_sales, retail.segment_sales, retail.repeat_customers, retail.product_line_counts, retail.product_extremes,
     retail.top_products_by_sales, retail.top_products_by_quantity, retail.daily_sales, retail.unit_prices,
     retail.approx_distinct_customers_by_month, retail.dim_products, retail.dim_date, retail.dim_product_group,
     retail.fact_sales, retail.dim_customer, retail.baskets_by_month, retail.baskets_by_date, retail.basket_bitmaps,
