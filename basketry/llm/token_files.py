@@ -138,7 +138,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     files = manifest.withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
-    files = files.repartition(F.col("file"))
+    files = files.repartition(max(1, manifest.count()))  # a task for each file
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
