@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +39,7 @@ def with_row_key(docs: DataFrame, name: str = "row_key") -> DataFrame:
                      F.col("_metadata.row_index").alias("row"))
     try:
         return docs.select("*", place.alias(name))
-    except Exception as error:  # an analysis error: the rows have no files
-        if "_metadata" not in str(error):
-            raise
+    except AnalysisException:  # the rows have no files
         return stored(docs, "rows").select("*", place.alias(name))
 
 
