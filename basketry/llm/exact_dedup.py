@@ -102,7 +102,7 @@ def copy_groups(docs: DataFrame, prime: int = PRIME) -> tuple[DataFrame, DataFra
     pairs = prints.groupBy(*key).agg(F.min("row_key").alias("first"), F.max("row_key").alias("last"))
     pairs = pairs.filter("first != last").drop("last")
     members = prints.join(pairs, key).select("row_key", *key, (F.col("row_key") == F.col("first")).alias("is_first"))
-    chunks = stored(keyed.select("row_key", "text").join(members, "row_key")
+    chunks = stored(keyed.select("row_key", "text").join(members.hint("merge"), "row_key")
                     .select(*key, "is_first", F.posexplode(_chunks(F.coalesce("text", F.lit("")))).alias("n", "chunk")),
                     "compared-chunks")
     first = chunks.filter("is_first").select(*key, "n", F.col("chunk").alias("expected"))
@@ -124,7 +124,7 @@ def copy_groups(docs: DataFrame, prime: int = PRIME) -> tuple[DataFrame, DataFra
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each text is kept once, with all their columns."""
     keyed, groups = copy_groups(docs)
-    return keyed.join(groups.filter("NOT kept").select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(groups.filter("NOT kept").select("row_key").hint("merge"), "row_key", "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

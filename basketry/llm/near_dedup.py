@@ -8,8 +8,8 @@ agree in a register with a probability of exactly their weighted Jaccard
 similarity.  Points after the time by which all registers are taken cannot
 matter and are never drawn, so a long text costs little more than its shingles.
 
-Signatures are cut into bands; texts that share a band are candidates and are
-verified by the overlap of their multisets.
+Signatures are cut into bands, and texts that share a band are candidates.  Those
+that the whole signature finds close are verified by the overlap of their multisets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ SIMILARITY = 0.8
 #: At similarity 0.8 one of the bands agrees with a probability of 0.9995.
 BANDS, ROWS = 32, 7
 
+#: Four standard errors of a signature's estimate below the similarity asked for.
+SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
+
+#: Members of a bucket that are compared in one go.
+BLOCK = 2048
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -135,23 +141,26 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _signed(keyed: DataFrame) -> DataFrame:
-    """Each row's fingerprint of the whole multiset, and its band keys."""
+    """Each row's fingerprint of the whole multiset, its band keys and a byte of each register."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, keys = [], []
+            prints, keys, short = [], [], []
             for text in batch.column("text"):
                 items, counts = shingles(text.as_py())
                 prints.append(int(_mixed(_mixed(items) * counts.astype(np.uint64)).sum(dtype=np.uint64)
                                   .astype(np.int64)))
-                keys.append(bands(signature(items, counts)).view(np.int64))
+                points = signature(items, counts)
+                keys.append(bands(points).view(np.int64))
+                short.append(_mixed(points.view(np.uint64)).astype(np.uint8).tobytes())
             out = batch.drop_columns(["text"]).append_column("node", pa.array(prints, pa.int64()))
             flat = pa.array(np.concatenate(keys) if keys else np.empty(0, np.int64))
             steps = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
-            yield out.append_column("bands", pa.ListArray.from_arrays(steps, flat))
+            out = out.append_column("bands", pa.ListArray.from_arrays(steps, flat))
+            yield out.append_column("short", pa.array(short, pa.binary()))
 
     columns = keyed.select("row_key", "doc_id", "text")
     kinds = ", ".join(f"{n} {t}" for n, t in columns.drop("text").dtypes)
-    return columns.mapInArrow(sign, f"{kinds}, node long, bands array<long>")
+    return columns.mapInArrow(sign, f"{kinds}, node long, bands array<long>, short binary")
 
 
 def _multisets(texts: DataFrame) -> DataFrame:
@@ -180,58 +189,90 @@ def _verified(pairs: DataFrame, multisets: DataFrame, similarity: float) -> Data
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
 
 
-def near_classes(docs: DataFrame, similarity: float = SIMILARITY, stars: int = 2) -> tuple[DataFrame, DataFrame]:
+def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of bucket members that are apart but whose signatures are close.
+
+    ``members`` has band, number (the band's place), node and component, and
+    ``signatures`` node and short, a byte of each register.  Large buckets are cut into blocks and every two blocks meet in some task, which
+    compares signatures in memory and hands on only what is close.  A pair counts in
+    the first band it shares.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("band", "i", "j")], axis=1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for at, to in zip([0, *cuts], [*cuts, len(keys)]):
+                if (own := keys[at].tolist()) != group:
+                    yield from pairs(held)
+                    group, held = own, []
+                held.append(batch.slice(at, to - at))
+        yield from pairs(held)
+
+    def pairs(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sum(x.num_rows for x in held) < 2:
+            return
+        rows = pa.Table.from_batches(held)
+        node, component, block, number = (rows.column(c).to_numpy() for c in ("node", "component", "block", "number"))
+        short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(len(node), -1)
+        two = block.min() != block.max()
+        for k in range(len(node) - 1):
+            others = np.flatnonzero((component[k + 1:] != component[k]) & ((block[k + 1:] != block[k]) | (not two))) + k + 1
+            same = short[others] == short[k]
+            near = same.mean(axis=1) >= similarity - SLACK
+            first = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == number[k]
+            found = node[others[near][first]]
+            if len(found):
+                yield pa.record_batch({"a": np.minimum(found, node[k]), "b": np.maximum(found, node[k])})
+
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+                                        F.min("component").alias("p"), F.max("component").alias("q"))
+    dealt = (members.join(sizes.filter("p != q").drop("p", "q"), "band").join(signatures, "node")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                     "block", "number", "node", "component", "short"))
+    key = ["band", "i", "j"]
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
+
+
+def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """``docs`` with row keys, and for each row key its class of near copies.
 
     The classes hold row_key, doc_id, class_id (smallest doc_id), class_size and
     kept (true for one row of each class).  Texts are linked when their multisets
     overlap by ``similarity`` and a band agrees; classes are what links connect.
 
-    Equal multisets are one node.  In each band's bucket all nodes are first held
-    against one member, then those that are still apart against another, so a
-    bucket of many near copies costs a few pairs per member.  What is apart after
-    ``stars`` such rounds is compared in full, so no candidate is left out.
+    Equal multisets are one node.  First every member of a bucket is held against
+    the one that shares the most buckets with others, which is as a rule the text
+    that the others were copied from.  What is still apart then is compared with all
+    other members by signature, so no candidate is left out.
     """
     keyed = with_row_key(docs)
     signed = stored(_signed(keyed), "signatures")
-    buckets = signed.select("node", F.explode("bands").alias("band")).distinct()
-    crowded = buckets.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).filter("a != z")
-    buckets = stored(buckets.join(crowded.select("band"), "band"), "buckets")
-    chosen = (signed.join(buckets.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("row_key").alias("row_key")))
-    multisets = stored(_multisets(keyed.select("row_key", "text").join(chosen, "row_key")), "multisets")
-    links = tested = labels = None
-    for turn in range(stars + 1):
-        members = buckets if labels is None else (
-            buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        if labels is None:
-            members = members.withColumn("component", F.col("node"))
-        if turn < stars:
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), "node", "component")
-            lead = members.groupBy("band").agg(F.min(order).alias("lead"))
-            pairs = members.join(lead, "band").filter("component != lead.component").select(
-                F.col("lead.node").alias("a"), F.col("node").alias("b"))
-        else:
-            other = members.select("band", F.col("node").alias("b"), F.col("component").alias("c"))
-            apart = members.groupBy("band").agg(F.min("component").alias("p"), F.max("component").alias("q"))
-            members = members.join(apart.filter("p != q").select("band"), "band")
-            pairs = members.join(other, "band").filter("component < c").select(F.col("node").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        found = stored(_verified(pairs, multisets, similarity), "near-pairs")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.unionAll(found)
-        labels = components(links)
-    rows = signed.drop("bands").withColumn("component", F.col("node"))
-    if labels is not None:
-        rows = (signed.drop("bands").join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+    buckets = stored(signed.select("node", F.posexplode("bands").alias("number", "band")).distinct(), "all-buckets")
+    crowded = buckets.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    buckets = stored(buckets.join(crowded, "band"), "buckets")
+    chosen = stored(signed.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node")
+                    .agg(F.min("row_key").alias("row_key"), F.min("short").alias("short")), "candidates")
+    multisets = stored(_multisets(keyed.select("row_key", "text").join(chosen.drop("short").hint("merge"), "row_key")), "multisets")
+
+    central = buckets.groupBy("node").agg(F.sum("members").alias("meets"))
+    members = buckets.select("band", "node").join(central, "node")
+    lead = members.groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("lead"))
+    stars = (members.join(lead, "band").filter("node != lead")
+             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
+    stars = stored(stars, "stars")
+    links = stored(_verified(stars, multisets, similarity), "near-pairs")
+    labels = components(links)
+    members = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    close = _close(members, chosen.select("node", "short"), similarity).join(stars, ["a", "b"], "left_anti")
+    more = stored(_verified(close, multisets, similarity), "near-pairs")
+    if not more.isEmpty():
+        labels = components(links.unionAll(more))
+
+    rows = (signed.select("row_key", "doc_id", "node").join(labels, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
     classes = rows.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("keep"),
         F.count("*").alias("class_size"))
@@ -243,7 +284,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, stars: int = 2
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of each class of near copies, with all its columns."""
     keyed, classes = near_classes(docs)
-    return keyed.join(classes.filter("NOT kept").select("row_key"), "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(classes.filter("NOT kept").select("row_key").hint("merge"), "row_key", "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -70,8 +70,11 @@ def _identity(value: Column, kind: Column) -> Column:
 def _draw(kind: Column, identity: Column, secret: str, turn: int) -> Column:
     """A surrogate for an identity; every turn gives another."""
     seed = F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, identity, F.lit(str(turn))), 256)
-    number = lambda i, below: F.pmod(F.xxhash64(seed, i), F.lit(below)).cast("int")
     letters = F.when(kind == "key", 6).otherwise(26)
+
+    def number(i: Column, below: int) -> Column:
+        return F.pmod(F.xxhash64(seed, i), F.lit(below)).cast("int")
+
     body = F.when(kind == "mail", F.regexp_replace(identity, r"\.\p{L}+$", "")).otherwise(identity)
 
     def other(c: Column, i: Column) -> Column:
@@ -156,7 +159,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     new = stored(new.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("at", "new")))["new"].alias("new")), "replacements")
     pieces = F.zip_with(F.split("text", ANY, -1), F.col("new"), lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     text = F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    out = keyed.join(new, "row_key", "left").withColumn("_text", text)
+    out = keyed.join(new.hint("merge"), "row_key", "left").withColumn("_text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("n_chars") == F.length("text"), F.length("_text")).otherwise(F.col("n_chars"))
                              .cast(docs.schema["n_chars"].dataType))
