@@ -4,8 +4,8 @@
 subset whose size lies in ``[min_size, max_size]``.  The subsets are built one
 level at a time with ``explode``: a row either stops (the subset is emitted)
 or is extended by one later element.  Every step is a narrow ``Generate`` in
-the same stage, no row ever holds more than one subset, and no basket is
-skipped or truncated however wide it is.
+the same stage, and no basket is skipped or truncated however wide it is.
+``frequent_subsets`` gives only those subsets that occur often enough.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import checkpoint_root
+
 _STOP = -1
 
 
@@ -22,7 +24,7 @@ def expand_subsets(df: DataFrame, items: str, out: str = "subset", min_size: int
 
     ``items`` must hold distinct elements in the order the subsets should keep
     (ascending for itemsets).  ``max_size=None`` means no upper bound: every
-    subset is then produced by one ``explode`` over bit masks.  All other
+    subset is then produced, by steps over bit masks.  All other
     columns of ``df`` are carried along.
     """
     if min_size < 1:
@@ -55,23 +57,48 @@ def expand_subsets(df: DataFrame, items: str, out: str = "subset", min_size: int
     return cur.where(F.size(F.col(out)) >= min_size).drop(tmp_last, tmp_done)
 
 
-# Widest array whose subsets can be enumerated by a 64-bit mask.
-MAX_MASK_ITEMS = 62
+# Elements that one step decides on: a row holds 2 ** _STEP masks at most.
+_STEP = 10
 
 
 def _all_subsets(df: DataFrame, items: str, out: str, min_size: int) -> DataFrame:
     """Every subset of at least ``min_size`` elements, one row each, via bit masks.
 
-    Mask ``m`` selects the elements whose bit is set, so the elements keep
-    their order.  An array wider than 62 elements has more subsets than any
-    job could emit; it raises an error rather than being cut.
+    A mask says which elements of the next ``_STEP`` are in.  One ``explode`` for
+    each such run of elements keeps every row small.  The number of rows still
+    doubles with each element, as the result does: use ``frequent_subsets`` where
+    only subsets that repeat are wanted.
     """
-    n = F.size(F.col(items))
-    guarded = F.when(n > MAX_MASK_ITEMS, F.raise_error(F.lit(
-        f"more than {MAX_MASK_ITEMS} items: too many subsets to enumerate"))).otherwise(n)
-    upper = F.pow(F.lit(2.0), guarded).cast("long") - 1
-    masks = F.when(n >= min_size, F.sequence(F.lit(1).cast("long"), upper)).otherwise(F.array().cast("array<long>"))
+    widest = df.agg(F.max(F.size(items))).first()[0] or 0
+    cur = df.withColumn(out, F.array().cast(df.schema[items].dataType))
     tmp = "__sub_mask"
-    cur = df.withColumn(tmp, F.explode(masks)).where(F.bit_count(F.col(tmp)) >= min_size)
-    chosen = F.filter(F.col(items), lambda x, i: F.bit_get(F.col(tmp), i) == 1)
-    return cur.withColumn(out, chosen).drop(tmp)
+    for start in range(0, widest, _STEP):
+        part = F.slice(F.col(items), start + 1, _STEP)
+        masks = F.sequence(F.lit(0), F.pow(F.lit(2), F.size(part)).cast("int") - 1)
+        cur = cur.withColumn(tmp, F.explode(masks))
+        cur = cur.withColumn(out, F.concat(out, F.filter(part, lambda x, i: F.bit_get(F.col(tmp), i) == 1)))
+    return cur.where(F.size(out) >= min_size).drop(tmp)
+
+
+def frequent_subsets(df: DataFrame, key: str, items: str, weight: str, min_size: int, min_count: int) -> DataFrame:
+    """Subsets of at least ``min_size`` items whose summed weight reaches ``min_count``: key, subset, support.
+
+    Grows subsets one item at a time within each ``key``.  Support only falls as a
+    subset grows, so one that is too rare is dropped with all that it would grow
+    into, and a wide row costs no more than its repeated part.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.select(key, items, weight, F.array().cast(df.schema[items].dataType).alias("subset"), F.lit(-1).alias("last"))
+    found, size = None, 0
+    while True:
+        size += 1
+        later = F.when(F.col("last") + 1 < F.size(items), F.sequence(F.col("last") + 1, F.size(items) - 1))
+        rows = rows.withColumn("last", F.explode(later))
+        rows = rows.withColumn("subset", F.concat("subset", F.array(F.col(items)[F.col("last")])))
+        counts = (rows.groupBy(key, "subset").agg(F.sum(weight).cast("bigint").alias("support"))
+                  .where(F.col("support") >= F.lit(min_count)).checkpoint())
+        if size >= min_size:
+            found = counts if found is None else found.unionAll(counts)
+        if counts.isEmpty():
+            return found if found is not None else counts
+        rows = rows.join(counts.select(key, "subset"), [key, "subset"], "left_semi").select(key, items, weight, "subset", "last").checkpoint()

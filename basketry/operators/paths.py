@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.subsets import expand_subsets
+from basketry.functions.subsets import expand_subsets, frequent_subsets
 
 ROOT = "null"
 SEP = ":"
@@ -220,9 +220,7 @@ def pruned_patterns(node_rows: DataFrame, min_item: int | None = None, max_item:
                                                       F.max("w").alias("w"))
     per_kept = (per_path.where(F.size("kept") >= F.lit(min_size))
                 .groupBy("item", "kept").agg(F.sum("w").alias("w")))
-    subs = expand_subsets(per_kept, "kept", "subset", min_size, None)
-    counted = subs.groupBy("item", "subset").agg(F.sum("w").cast("bigint").alias("support"))
-    return (counted.where(F.col("support") >= F.lit(min_count))
+    return (frequent_subsets(per_kept, "item", "kept", "w", min_size, min_count)
             .orderBy(F.col("support").desc(), F.col("item").asc(), F.col("subset").asc()))
 
 

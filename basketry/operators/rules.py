@@ -76,14 +76,13 @@ def rule_counts(itemsets: DataFrame, transactions: Column, min_confidence: float
 
 def with_rule_metrics(rules: DataFrame) -> DataFrame:
     """Add support, confidence, lift and conviction to counted rules."""
-    cz, cx, n = (F.col(c).cast("double") for c in ("cz", "cx", "n"))
+    cz, cx, cy, n = (F.col(c).cast("double") for c in ("cz", "cx", "cy", "n"))  # products outgrow a long
     conviction = F.when(F.col("cz") == F.col("cx"), F.lit(None)).otherwise(
-        ((F.col("n") - F.col("cy")) * F.col("cx")).cast("double")
-        / (F.col("n") * (F.col("cx") - F.col("cz"))).cast("double"))
+        (n - cy) * cx / (n * (cx - cz)))
     return (rules.withColumn("rule_support", cz / n)
             .withColumn("antecedent_support", cx / n)
             .withColumn("confidence", cz / cx)
-            .withColumn("lift", (F.col("cz") * F.col("n")).cast("double") / (F.col("cx") * F.col("cy")).cast("double"))
+            .withColumn("lift", cz * n / (cx * cy))
             .withColumn("conviction", conviction.cast("double")))
 
 

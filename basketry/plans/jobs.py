@@ -158,6 +158,7 @@ def land_csv_files(spark: SparkSession, landing: str, raw: str, checkpoint: str)
     """
     stream = (spark.readStream.schema(LANDED_CSV_SCHEMA).option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"').option("multiLine", True)
               .csv(landing).withColumn("file_name", F.col("_metadata.file_name")))
 
     def land(batch: DataFrame, epoch: int) -> None:

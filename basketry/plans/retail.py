@@ -66,8 +66,10 @@ def dependency_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str, table: str = "order_lines") -> DataFrame:
-    """Column ordinal, name, type and row count of a stored table."""
-    return Q.table_profile(read_table(spark, root, table))
+    """Column ordinal, name, type and row count of a stored table; a few of its rows are printed."""
+    rows = read_table(spark, root, table)
+    Q.table_sample(rows).show(truncate=40)
+    return Q.table_profile(rows)
 
 
 def month_filter(spark: SparkSession, root: str, first: int = S.DEFAULT_MONTH, last: int | None = None) -> DataFrame:

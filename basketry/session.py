@@ -17,12 +17,14 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "basketry",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and no web UI."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with adaptive execution and no web UI.
+
+    ``shuffle_partitions`` suits small local data; without it Spark's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -32,6 +34,8 @@ def build_session(master: str = "local[*]", app: str = "basketry",
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("_", "."), value)
     spark = builder.getOrCreate()

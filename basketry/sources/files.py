@@ -26,12 +26,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     """Read header CSV files; column types are inferred unless a schema is given.
 
     An empty path name or a path that does not exist raises; a header-only
-    file gives zero rows with the header's columns.
+    file gives zero rows with the header's columns.  Quotes inside a
+    quoted value are doubled, and such a value may hold commas and line breaks.
     """
     if not path:
         raise ValueError("a CSV path is required")
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", '"').option("multiLine", True))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
