@@ -30,8 +30,8 @@ SIMILARITY = 0.8
 #: At similarity 0.8 one of the bands agrees with a probability of 0.9995.
 BANDS, ROWS = 32, 7
 
-#: Four standard errors of a signature's estimate below the similarity asked for.
-SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
+#: Registers of the finer signature that only candidates get.
+FINE = 1024
 
 #: Members of a bucket that are compared in one go.
 BLOCK = 2048
@@ -133,6 +133,11 @@ def bands(points: np.ndarray) -> np.ndarray:
     return keys
 
 
+def least_estimate(similarity: float, registers: int) -> float:
+    """Four standard errors below a similarity: hardly any estimate for it is lower."""
+    return similarity - 4 * (similarity * (1 - similarity) / registers) ** 0.5
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two multisets."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -164,14 +169,17 @@ def _signed(keyed: DataFrame) -> DataFrame:
 
 
 def _multisets(texts: DataFrame) -> DataFrame:
+    """Shingles of candidates, how often they occur, and a byte of each register of a finer signature."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(x.as_py()) for x in batch.column("text")]
+            fine = [signature(*x, FINE).view(np.uint64) for x in found]
             yield pa.record_batch({"node": batch.column("node"),
+                                   "fine": pa.array([_mixed(x).astype(np.uint8).tobytes() for x in fine], pa.binary()),
                                    "items": pa.array([x.tobytes() for x, _ in found], pa.binary()),
                                    "counts": pa.array([x.astype("<i4").tobytes() for _, x in found], pa.binary())})
 
-    return texts.select("node", "text").mapInArrow(count, "node long, items binary, counts binary")
+    return texts.select("node", "text").mapInArrow(count, "node long, fine binary, items binary, counts binary")
 
 
 def _verified(pairs: DataFrame, multisets: DataFrame, similarity: float) -> DataFrame:
@@ -193,7 +201,7 @@ def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> Data
     """Pairs (a, b) of bucket members that are apart but whose signatures are close.
 
     ``members`` has band, number (the band's place), node and component, and
-    ``signatures`` node and short, a byte of each register.  Large buckets are cut into blocks and every two blocks meet in some task, which
+    ``signatures`` node, short and fine, a byte of each register.  Large buckets are cut into blocks and every two blocks meet in some task, which
     compares signatures in memory and hands on only what is close.  A pair counts in
     the first band it shares.
     """
@@ -214,14 +222,16 @@ def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> Data
             return
         rows = pa.Table.from_batches(held)
         node, component, block, number = (rows.column(c).to_numpy() for c in ("node", "component", "block", "number"))
-        short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(len(node), -1)
+        short, fine = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(len(node), -1)
+                       for c in ("short", "fine"))
         two = block.min() != block.max()
         for k in range(len(node) - 1):
             others = np.flatnonzero((component[k + 1:] != component[k]) & ((block[k + 1:] != block[k]) | (not two))) + k + 1
             same = short[others] == short[k]
-            near = same.mean(axis=1) >= similarity - SLACK
+            near = same.mean(axis=1) >= least_estimate(similarity, BANDS * ROWS)
             first = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == number[k]
-            found = node[others[near][first]]
+            others = others[near][first]
+            found = node[others[(fine[others] == fine[k]).mean(axis=1) >= least_estimate(similarity, FINE)]]
             if len(found):
                 yield pa.record_batch({"a": np.minimum(found, node[k]), "b": np.maximum(found, node[k])})
 
@@ -231,7 +241,7 @@ def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> Data
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "block", "number", "node", "component", "short"))
+                     "block", "number", "node", "component", "short", "fine"))
     key = ["band", "i", "j"]
     return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
 
@@ -266,7 +276,8 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     links = stored(_verified(stars, multisets, similarity), "near-pairs")
     labels = components(links)
     members = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    close = _close(members, chosen.select("node", "short"), similarity).join(stars, ["a", "b"], "left_anti")
+    signatures = chosen.select("node", "short").join(multisets.select("node", "fine"), "node")
+    close = _close(members, signatures, similarity).join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(close, multisets, similarity), "near-pairs")
     if not more.isEmpty():
         labels = components(links.unionAll(more))
