@@ -15,6 +15,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -148,11 +149,17 @@ class WordTokenizer:
         self.split = regex.compile(pattern).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.automaton = MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]])
         self.letters = byte_letters()
         names = {**{i: t for t, i in model["vocab"].items()}, **{i: t for t, i in self.special.items()}}
         self.labels = [names.get(i, "") for i in range(max(names) + 1)]
-        self.keep, self.known = keep, {}
+        self.path, self.keep, self.known = path, keep, {}
+
+    @cached_property
+    def automaton(self) -> MergeAutomaton:
+        """Compiled when first needed: tasks that only decode do without it."""
+        with open(self.path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        return MergeAutomaton(model["vocab"], [tuple(m) for m in model["merges"]])
 
     def _word(self, written: str) -> bytes:
         words = self.split(written)
