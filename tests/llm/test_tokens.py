@@ -52,7 +52,7 @@ def test_files_give_back_all_ids(spark, corpus):
 
 
 @pytest.mark.parametrize("capacity", [10, 64])
-def test_plan_fits_and_is_tight(capacity):
+def test_plan_equals_best_fit_piece_by_piece(capacity):
     draw = random.Random(capacity)
     counts = {n: draw.randint(1, 50) for n in range(1, capacity + 1)}
     used = defaultdict(list)
@@ -64,8 +64,15 @@ def test_plan_fits_and_is_tight(capacity):
     for places in used.values():
         ends = np.cumsum([n for _, n in sorted(places)])
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= capacity
-    total = sum(n for places in used.values() for _, n in places)
-    assert len(used) <= -(-total // capacity) + 1
+    gaps = []  # best fit, piece by piece
+    for length in sorted((n for places in used.values() for _, n in places), reverse=True):
+        gap = min((g for g in gaps if g >= length), default=None)
+        if gap is None:
+            gap = capacity
+        else:
+            gaps.remove(gap)
+        gaps.append(gap - length)
+    assert len(used) == len(gaps)
 
 
 def test_packed_sequences_hold_every_token(spark, corpus):
