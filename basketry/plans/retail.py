@@ -11,7 +11,7 @@ from basketry.operators import cleaning as C
 from basketry.operators import quality as Q
 from basketry.operators import sales as S
 from basketry.operators import star as W
-from basketry.plans.common import order_lines, silver
+from basketry.plans.common import line_keys, order_lines, silver
 from basketry.session import scratch_dir
 from basketry.sources.files import read_table
 
@@ -145,7 +145,7 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Calendar of every day between the first and last order date of the silver lines."""
-    return W.dim_date_of(silver(spark, root))
+    return W.dim_date_of(line_keys(spark, root))
 
 
 def dim_product_group(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +160,7 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Each ordering customer with its name from the customer master, or empty text."""
-    return W.dim_customer(silver(spark, root), read_table(spark, root, "shoppers"))
+    return W.dim_customer(line_keys(spark, root), read_table(spark, root, "shoppers"))
 
 
 def plain_star(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -189,7 +189,7 @@ def merge_basket_partials(spark: SparkSession, root: str, out: str | None = None
     never counted twice.
     """
     out = out or scratch_dir(spark, "basket_partials")
-    (B.partial_baskets(silver(spark, root)).write.mode("overwrite")
+    (B.partial_baskets(silver(spark, root)).hint("rebalance", "batch_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
     return B.merge_basket_partials(spark.read.parquet(out))
 
@@ -202,7 +202,7 @@ def basket_bitmaps(spark: SparkSession, root: str) -> DataFrame:
 def copurchase_share(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
                      first: int = B.DEFAULT_MONTH, last: int | None = None) -> DataFrame:
     """Share of the period's orders holding every named product, from the silver lines."""
-    return B.copurchase_share(silver(spark, root), product_dimension(spark, root), names, first, last)
+    return B.copurchase_share(line_keys(spark, root), product_dimension(spark, root), names, first, last)
 
 
 def copurchase_share_join(spark: SparkSession, root: str, names: Sequence[str] = DEFAULT_PRODUCT_NAMES,
@@ -228,7 +228,7 @@ def copurchase_share_baskets(spark: SparkSession, root: str, names: Sequence[str
 def monthly_copurchase_trend(spark: SparkSession, root: str,
                              names: Sequence[str] = DEFAULT_PRODUCT_NAMES) -> DataFrame:
     """The co-purchase share of the named products for every month with lines."""
-    return B.monthly_copurchase_trend(silver(spark, root), product_dimension(spark, root), names)
+    return B.monthly_copurchase_trend(line_keys(spark, root), product_dimension(spark, root), names)
 
 
 # DuckDB statements of the co-purchase reports for the default request.

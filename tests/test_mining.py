@@ -6,6 +6,7 @@ from basketry.functions.subsets import expand_subsets
 from basketry.operators import itemsets as I
 from basketry.operators import paths as P
 from basketry.operators import rules as R
+from basketry.plans import jobs, retail
 from basketry.plans import mining as M
 
 from tests.oracle import assert_same
@@ -45,6 +46,25 @@ def test_matches_duckdb(spark, request, scale, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_month_range_counts_only_orders_of_those_months(spark, small):
+    lines = retail.silver_lines(spark, small).select("orderID", "orderDate", "productID").collect()
+    within = {(r["orderID"], r["productID"]) for r in lines if (2024, 5) <= (r["orderDate"].year, r["orderDate"].month) <= (2024, 6)}
+    expected = {p: sum(q == p for _, q in within) for _, p in within}
+    got = M.item_support(spark, small, first=202405, last=202406).collect()
+    assert expected and {r["productID"]: r["support_count"] for r in got} == expected
+    assert {r["total_transactions"] for r in got} == {len({o for o, _ in within})}
+
+
+def test_stored_nodes_give_the_paths_of_fresh_ones(spark, small, tmp_path):
+    jobs.refresh_paths(spark, small, str(tmp_path / "nodes"))
+    stored = M.stored_nodes(spark, str(tmp_path / "nodes"))
+    fresh = M.retail_nodes(spark, small)
+    assert sorted(P.suffix_counts(stored).collect()) == sorted(P.suffix_counts(fresh).collect())
+    may = M.stored_nodes(spark, str(tmp_path / "nodes"), 202405)
+    assert {(r["ts"].year, r["ts"].month) for r in may.select("ts").distinct().collect()} == {(2024, 5)}
+    assert may.count() == fresh.where("year(ts) = 2024 AND month(ts) = 5").count()
+
+
 # Ten small baskets of letter items, a worked example with known answers.
 TEN_BASKETS = ["ABCDE", "ABFG", "BCH", "ACDEIJ", "FH", "ABGK", "CDH", "ABEIJ", "BFGK", "ACH"]
 
