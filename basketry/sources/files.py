@@ -101,9 +101,9 @@ def clustered_write(df: DataFrame, path: str, date_col: str = "orderDate",
     partition folder.  Returns the written table read back.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = [partitions] if partitions else []  # without one, adaptive execution sizes the partitions
     out = df.withColumn("yyyymm", yyyymm(F.col(date_col)))
-    out = out.repartitionByRange(n, "yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by)
+    out = out.repartitionByRange(*number, "yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by)
     # A full replace: months absent from the new rows must not survive.
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("yyyymm")
     for col in bloom:
