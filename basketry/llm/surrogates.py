@@ -68,7 +68,11 @@ def _identity(value: Column, kind: Column) -> Column:
 
 
 def _draw(kind: Column, identity: Column, secret: str, turn: int) -> Column:
-    """A surrogate for an identity; every turn gives another."""
+    """A surrogate for an identity; every turn gives another.
+
+    From the fourth turn on mail addresses grow by a letter each turn: there are more
+    short ones in use than letters of their length can tell apart.
+    """
     seed = F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, identity, F.lit(str(turn))), 256)
     letters = F.when(kind == "key", 6).otherwise(26)
 
@@ -82,7 +86,9 @@ def _draw(kind: Column, identity: Column, secret: str, turn: int) -> Column:
         letter = F.char(F.lit(97) + F.pmod(F.xxhash64(seed, i), letters))
         return F.when(c.rlike(r"\p{N}"), digit).when(c == "@", c).otherwise(letter)
 
-    code = F.array_join(F.transform(F.split(body, "(?!^)"), other), "")
+    code = F.array_join(F.transform(F.split(body, r"(?!^)(?!$)"), other), "")
+    added = [F.char(F.lit(97) + number(F.lit(-n), 26)) for n in range(1, turn - 1)]
+    code = F.when(kind == "mail", F.concat(*added, code)).otherwise(code)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (number(i, 254) + 1).cast("string")), ".")
     return F.when(kind == "address", octets).when(kind == "name", _name(identity, secret, turn)).otherwise(code)
 
@@ -111,15 +117,17 @@ def _laid_out(value: Column, kind: Column, drawn: Column) -> Column:
     front, back = _parts(value, kind)
     body = F.substring(value, F.length(front) + 1, F.length(value) - F.length(front) - F.length(back))
     bare = F.regexp_replace(drawn, "@", "")
+    added = F.when(kind == "mail", F.length(bare) - F.length(F.regexp_replace(body, r"[^\p{L}\p{N}]", ""))).otherwise(0)
 
     def place(c: Column, i: Column) -> Column:
         before = F.length(F.regexp_replace(F.substring(body, F.lit(1), i + 1), r"[^\p{L}\p{N}]", ""))
-        new = F.substring(bare, before, F.lit(1))
+        new = F.substring(bare, before + added, F.lit(1))
         return F.when(~c.rlike(r"[\p{L}\p{N}]"), c).when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    same = F.array_join(F.transform(F.split(body, "(?!^)"), place), "")
+    same = F.array_join(F.transform(F.split(body, r"(?!^)(?!$)"), place), "")
     whole = F.when(kind == "name", F.when(body == F.upper(body), F.upper(drawn)).otherwise(drawn))
-    return F.concat(front, F.when(kind == "address", drawn).when(kind == "name", whole).otherwise(same), back)
+    return F.concat(front, F.when(kind == "address", drawn).when(kind == "name", whole)
+                    .otherwise(F.concat(F.substring(bare, F.lit(1), added), same)), back)
 
 
 def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
@@ -129,7 +137,9 @@ def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
     and so does a value whose draw is itself a value of the texts.
     """
     todo = stored(values.select("kind", "identity").distinct(), "identities")
-    real = todo.select("kind", F.col("identity").alias("drawn"))
+    real = todo.select("kind", F.when(F.col("kind") == "mail", F.regexp_replace("identity", r"\.\p{L}+$", ""))
+                       .when(F.col("kind") == "name", F.initcap(F.substring("identity", 3, 1_000)))
+                       .otherwise(F.col("identity")).alias("drawn")).distinct()
     done, turn = None, 0
     while not todo.isEmpty():
         drawn = todo.withColumn("drawn", _draw(F.col("kind"), F.col("identity"), secret, turn))

@@ -98,3 +98,13 @@ def test_toxicity_learns_terms_and_context(spark, corpus):
     assert score[0] > 0.7 > score[1] > score[2] == score[3] == score[4]
     unlearned = toxicity.learn(corpus(texts), labels.limit(0))
     assert toxicity.score_texts(new, unlearned).count() == 5
+
+
+def test_short_mail_addresses_never_run_out_of_surrogates(spark):
+    """Made-up addresses that use up every pair of letters."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [(i, f"{a}@{b}.com") for i, (a, b) in enumerate((a, b) for a in letters for b in letters)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    new = [r["text"] for r in surrogates.replace_personal_data(docs, "s").collect()]
+    assert len(set(new)) == len(texts) and not set(new) & {t for _, t in texts}
+    assert all(t.count("@") == 1 and t.endswith(".com") for t in new)
