@@ -9,7 +9,6 @@ the order of their rank.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,30 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.encoding import encoder, tokenizer_file
-from basketry.llm.shared import read_table, running_totals, stored
+from basketry.llm.shared import read_table, running_totals, stored, with_row_key
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024,
-                 checksum: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """Encode every text, add the end token and cut what is longer than ``capacity``.
 
     Returns doc_id, piece (from 0), start, length and ids (little-endian unsigned
     32-bit).  All pieces but the first are full, so a document leaves at most one
-    gap.  Null texts are empty and have the end token alone.  With ``checksum``,
-    ids_crc32 takes the place of ids, for plans that need no tokens.
+    gap.  Null texts are empty and have the end token alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        last = zlib.crc32 if checksum else bytes
         for batch in batches:
             rows, held = [], 0
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(x.as_py() for x in batch.column(1))):
                 ids = np.append(ids, end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(doc_id, n, i, j - i, last(ids[i:j].tobytes()))
+                rows += [(doc_id, n, i, j - i, ids[i:j].tobytes())
                          for n, (i, j) in enumerate(zip(cuts, cuts[1:]))]
                 held += len(ids)
                 if held > 1_000_000:
@@ -51,14 +47,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1
             if rows:
                 yield table(rows)
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64() if checksum else pa.binary()]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32" if checksum else "ids"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["doc_id", "piece", "start", "length", "ids"]
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names=names)
 
-    schema = _PIECES.replace("ids binary", "ids_crc32 long") if checksum else _PIECES
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
 def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -99,7 +94,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     ``pieces`` is a stored table with doc_id, piece and a length from 1 to
     ``capacity``; its other columns stay.  Pieces that agree in all of length,
-    doc_id and piece take their slots in any order.  The driver sees the length
+    doc_id and piece take their slots in any order.  Places are found without the
+    other columns, so token ids are moved once.  The driver sees the length
     histogram only.  An empty table gives an empty result.
     """
     spark = pieces.sparkSession
@@ -110,12 +106,14 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     for length in sorted(counts):
         shorter[length], before = before, before + counts[length]
     slots = slots.join(spark.createDataFrame(list(shorter.items()), "length long, shorter long"), "length")
-    ranked = running_totals(pieces.withColumn("_one", F.lit(1)), ["length", "doc_id", "piece"], {"_rank": "_one"})
+    keyed = with_row_key(pieces, "_row")
+    ranked = running_totals(keyed.select("_row", "length", "doc_id", "piece", F.lit(1).alias("_one")),
+                            ["length", "doc_id", "piece"], {"_rank": "_one"})
     slots = F.broadcast(slots.withColumnRenamed("length", "_length"))  # a few rows for each length
     rank = F.col("_rank") - F.col("shorter")
-    return (ranked.join(slots, (F.col("length") == F.col("_length")) & rank.between(F.col("first_rank"), F.col("last_rank")))
-            .withColumn("sequence_id", F.col("first_sequence") + rank - F.col("first_rank"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    places = (ranked.join(slots, (F.col("length") == F.col("_length")) & rank.between(F.col("first_rank"), F.col("last_rank")))
+              .select("_row", (F.col("first_sequence") + rank - F.col("first_rank")).alias("sequence_id"), "offset"))
+    return keyed.join(places.hint("shuffle_hash"), "_row").select(*pieces.columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -128,11 +126,12 @@ def sequences(packed: DataFrame) -> DataFrame:
 def document_packing(spark: SparkSession, root: str, tokenizer: str | None = None,
                      end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """Where each piece of every document goes, with a checksum of its ids."""
-    return packed_documents(read_table(spark, root, "documents"), tokenizer, end_id, capacity)
+    packed = packed_documents(read_table(spark, root, "documents"), tokenizer, end_id, capacity)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
                      capacity: int = 1024) -> DataFrame:
-    """Cut and pack the texts of ``docs``; see ``token_pieces`` and ``pack``."""
-    pieces = token_pieces(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id, capacity, checksum=True)
-    return pack(stored(pieces, "pieces"), capacity)
+    """Cut and pack the texts of ``docs``, with the token ids; see ``token_pieces`` and ``pack``."""
+    pieces = token_pieces(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id, capacity)
+    return pack(stored(pieces, "pieces", compression="zstd"), capacity)

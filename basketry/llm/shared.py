@@ -16,15 +16,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Like ``checkpoint()``, but the plan runs once and later steps read only the
     columns they need.  What is read back no longer depends on how tasks or
     rows were dealt out, so a lost executor cannot change it.
+    ``options`` go to the Parquet writer.
     """
     path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -50,7 +50,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; returns where each piece is packed."""
+    """Apply all stages to the documents under ``sf_dir``; returns the token ids and the place of each piece.
+
+    ``packing.sequences`` joins them to whole training sequences.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

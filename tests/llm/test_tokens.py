@@ -88,6 +88,23 @@ def test_packed_sequences_hold_every_token(spark, corpus):
     assert packing.pack(pieces.limit(0), 50).count() == 0
 
 
+def test_packed_documents_keep_their_tokens(spark, corpus):
+    packed = packing.packed_documents(corpus(ODD), capacity=50)
+    ids = defaultdict(bytes)
+    for r in packed.orderBy("doc_id", "start").collect():
+        ids[r.doc_id] += r.ids
+    want = library("byte_bpe_50k.json").encode_batch([t or "" for t in ODD], add_special_tokens=False)
+    assert [np.frombuffer(ids[i], "<u4").tolist() for i in range(len(ODD))] == [[*x.ids, 2] for x in want]
+
+
+def test_packing_report_has_checksums_of_the_ids(spark, corpus):
+    root = scratch_dir(spark, "corpus")
+    corpus(ODD).write.parquet(f"{root}/documents.parquet")
+    got = {r.doc_id: r.ids_crc32 for r in packing.document_packing(spark, root, capacity=5000).collect()}
+    want = library("byte_bpe_50k.json").encode_batch([t or "" for t in ODD], add_special_tokens=False)
+    assert got == {i: zlib.crc32(np.array([*x.ids, 2], "<u4").tobytes()) for i, x in enumerate(want)}
+
+
 def test_length_totals_match_sql(spark, monkeypatch):
     monkeypatch.setattr(token_lengths, "_BLOCK", 8)
     draw = random.Random(4)
