@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,9 +202,11 @@ def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> Data
     """Pairs (a, b) of bucket members that are apart but whose signatures are close.
 
     ``members`` has band, number (the band's place), node and component, and
-    ``signatures`` node, short and fine, a byte of each register.  Large buckets are cut into blocks and every two blocks meet in some task, which
-    compares signatures in memory and hands on only what is close.  A pair counts in
-    the first band it shares.
+    ``signatures`` node, bands (the keys of all bands) and short and fine, a byte of
+    each register.  Large buckets are cut into blocks and every two blocks meet in
+    some task, which compares signatures in memory and hands on only what is close.
+    A pair counts in the first band whose keys agree: bytes may agree by chance in a
+    band that has no bucket for the pair.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
@@ -224,13 +227,13 @@ def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> Data
         node, component, block, number = (rows.column(c).to_numpy() for c in ("node", "component", "block", "number"))
         short, fine = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(len(node), -1)
                        for c in ("short", "fine"))
+        keys = pc.list_flatten(rows.column("bands")).to_numpy().reshape(len(node), BANDS)
         two = block.min() != block.max()
         for k in range(len(node) - 1):
             others = np.flatnonzero((component[k + 1:] != component[k]) & ((block[k + 1:] != block[k]) | (not two))) + k + 1
             same = short[others] == short[k]
-            near = same.mean(axis=1) >= least_estimate(similarity, BANDS * ROWS)
-            first = same[near].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == number[k]
-            others = others[near][first]
+            others = others[same.mean(axis=1) >= least_estimate(similarity, BANDS * ROWS)]
+            others = others[(keys[others] == keys[k]).argmax(axis=1) == number[k]]
             found = node[others[(fine[others] == fine[k]).mean(axis=1) >= least_estimate(similarity, FINE)]]
             if len(found):
                 yield pa.record_batch({"a": np.minimum(found, node[k]), "b": np.maximum(found, node[k])})
@@ -241,7 +244,7 @@ def _close(members: DataFrame, signatures: DataFrame, similarity: float) -> Data
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     "block", "number", "node", "component", "short", "fine"))
+                     "block", "number", "node", "component", "bands", "short", "fine"))
     key = ["band", "i", "j"]
     return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long").distinct()
 
@@ -264,8 +267,9 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     crowded = buckets.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
     buckets = stored(buckets.join(crowded, "band"), "buckets")
     chosen = stored(signed.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node")
-                    .agg(F.min("row_key").alias("row_key"), F.min("short").alias("short")), "candidates")
-    multisets = stored(_multisets(keyed.select("row_key", "text").join(chosen.drop("short").hint("merge"), "row_key")), "multisets")
+                    .agg(F.min("row_key").alias("row_key"), F.min("short").alias("short"),
+                         F.min("bands").alias("bands")), "candidates")
+    multisets = stored(_multisets(keyed.select("row_key", "text").join(chosen.drop("short", "bands").hint("merge"), "row_key")), "multisets")
 
     central = buckets.groupBy("node").agg(F.sum("members").alias("meets"))
     members = buckets.select("band", "node").join(central, "node")
@@ -276,7 +280,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     links = stored(_verified(stars, multisets, similarity), "near-pairs")
     labels = components(links)
     members = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    signatures = chosen.select("node", "short").join(multisets.select("node", "fine"), "node")
+    signatures = chosen.select("node", "short", "bands").join(multisets.select("node", "fine"), "node")
     close = _close(members, signatures, similarity).join(stars, ["a", "b"], "left_anti")
     more = stored(_verified(close, multisets, similarity), "near-pairs")
     if not more.isEmpty():

@@ -92,3 +92,14 @@ def test_blocks_of_a_large_bucket_all_meet(corpus, monkeypatch):
     texts = [" ".join(base[:40] + [f"own{k}"] + base[40:]) for k in range(12)]
     classes = near_dedup.near_classes(corpus(texts))[1].collect()
     assert {r.class_id for r in classes} == {0} and sum(r.kept for r in classes) == 1
+
+
+def test_pairs_meet_where_band_keys_agree(spark):
+    """Two signatures agree in every byte, but only the sixth band has the same key."""
+    keys = [[100 * node + i for i in range(near_dedup.BANDS)] for node in (1, 2)]
+    keys[0][5] = keys[1][5] = 7
+    short, fine = bytes(near_dedup.BANDS * near_dedup.ROWS), bytes(near_dedup.FINE)
+    members = spark.createDataFrame([(7, 5, 1, 1), (7, 5, 2, 2)], "band long, number int, node long, component long")
+    signatures = spark.createDataFrame([(n, k, short, fine) for n, k in zip((1, 2), keys)],
+                                       "node long, bands array<long>, short binary, fine binary")
+    assert [tuple(r) for r in near_dedup._close(members, signatures, 0.8).collect()] == [(1, 2)]
