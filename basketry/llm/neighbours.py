@@ -60,9 +60,10 @@ class VantageTree:
             if len(node) == 1:
                 rows = node[0]
                 distances = self._distances(queries[who], rows)
-                distances[ids[who][:, None] == self.ids[rows]] = np.inf
+                own = ids[who][:, None] == self.ids[rows]
+                distances[own] = np.inf
                 every = np.concatenate([best[who], distances], axis=1)
-                names = np.concatenate([found[who], np.broadcast_to(rows, distances.shape)], axis=1)
+                names = np.concatenate([found[who], np.where(own, -1, rows)], axis=1)
                 keys = np.where(names < 0, np.iinfo(np.int64).max, self.ids[names])
                 order = np.lexsort((keys, every), axis=1)[:, :k]
                 best[who] = np.take_along_axis(every, order, 1)

@@ -45,6 +45,13 @@ def test_neighbours_are_exact_at_factor_one(spark):
         assert ids == np.lexsort((np.arange(700), far))[:5].tolist()
 
 
+def test_vectors_of_a_small_table_are_not_their_own_neighbours(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in (1, 2, 4)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, table).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [
+        (1, 2, 1.0), (1, 4, 3.0), (2, 1, 1.0), (2, 4, 2.0), (4, 2, 2.0), (4, 1, 3.0)]
+
+
 def test_surrogates_are_consistent_and_distinct(corpus):
     texts = ["Mr. John Smith met Mrs. Anna Smith; J.Smith@x.org, j.smith@x.org", "Mr. Smith: (212) 555-1234 or 212-555-1234", None, "",
              "Госпожа Анна Петрова at 10.1.2.3", "nothing here, 12 of 30", *[f"call +1 (200) 555-{i:04}" for i in range(300)]]
