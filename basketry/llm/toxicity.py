@@ -110,21 +110,28 @@ class Lexicon:
 
 
 class _Matches(dict):
-    """Match of each word as written, without case and outer punctuation."""
+    """Terms found in each word as written, with their edits.
+
+    Case and outer punctuation do not count.  Where punctuation is left inside, the
+    parts between are matched too.
+    """
 
     keep = 1_000_000
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
 
-    def __missing__(self, word: str) -> tuple[int, int] | None:
+    def __missing__(self, word: str) -> tuple[tuple[int, int], ...]:
         if len(self) >= self.keep:
             self.clear()
-        self[word] = found = self.lexicon.match(_bare(word))
+        bare = _bare(word)
+        parts = {bare} if bare.isalnum() else {bare, *_INNER.split(bare)}
+        self[word] = found = tuple(sorted(set(filter(None, map(self.lexicon.match, parts)))))
         return found
 
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+_INNER = re.compile(r"[\W_]+")
 
 
 def _bare(word: str) -> str:
@@ -194,7 +201,7 @@ def _finds(texts: DataFrame, terms: list[str]) -> DataFrame:
         match = _Matches(Lexicon(terms)).__getitem__
         for batch in batches:
             rows = [(i, t, *found) for i, t, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "toxic", "text")])
-                    for found in filter(None, map(match, text.lower().split()))]
+                    for word in text.lower().split() for found in match(word)]
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "toxic", "term", "edits"])
@@ -220,8 +227,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 words = (text.as_py() or "").lower().split()
                 best: dict[int, float] = {}
                 for at, found in enumerate(map(match, words)):
-                    if found:
-                        term, edits = found
+                    for term, edits in found:
                         weight = (model.fuzzy if edits else model.exact)[term] * context_weight(words, at)
                         if weight:
                             best[term] = max(best.get(term, 0.0), weight)

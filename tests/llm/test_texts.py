@@ -107,6 +107,14 @@ def test_toxicity_learns_terms_and_context(spark, corpus):
     assert toxicity.score_texts(new, unlearned).count() == 5
 
 
+def test_terms_joined_to_other_text_are_found(corpus):
+    """Made-up insults inside words with punctuation."""
+    model = toxicity.Model(["grumbleface", "snorkwad"], [5.0, 5.0], [4.0, 4.0], -3.0)
+    texts = ["grumbleface/plain", "the grumbleface's hat", "snorkwad", "snorkwad/grumbleface", "plain/other"]
+    score = [r.toxicity for r in toxicity.score_texts(corpus(texts), model).orderBy("doc_id").collect()]
+    assert score[3] > score[0] == score[1] == score[2] > toxicity.THRESHOLD > score[4]
+
+
 def test_short_mail_addresses_never_run_out_of_surrogates(spark):
     """Made-up addresses that use up every pair of letters."""
     letters = "abcdefghijklmnopqrstuvwxyz"
