@@ -29,6 +29,24 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Rounds:
+    """Stores what each round of a job hands to the next, and removes what the round before left here.
+
+    Only folders that this object made are removed, and only once the next is complete.
+    """
+
+    def __init__(self, name: str, **options: str):
+        self.name, self.options, self._path = name, options, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        last, self._path = self._path, scratch_dir(df.sparkSession, self.name)
+        df.write.options(**self.options).parquet(self._path)
+        if last:
+            place = df.sparkSession._jvm.org.apache.hadoop.fs.Path(last)
+            place.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+        return df.sparkSession.read.schema(df.schema).parquet(self._path)
+
+
 def with_row_key(docs: DataFrame, name: str = "row_key") -> DataFrame:
     """Number the rows so that repeated and null ids still tell rows apart.
 
