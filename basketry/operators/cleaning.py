@@ -70,11 +70,12 @@ def first_failure() -> Column:
     return expr
 
 
-def valid_line() -> Column:
-    """True for a cleaned line that passes every per-row rule."""
+def valid_line(but: str | None = None) -> Column:
+    """True for a cleaned line that passes every per-row rule, those on the column ``but`` aside."""
     ok = F.lit(True)
     for _, column, test in QUARANTINE_REASONS:
-        ok = ok & ~F.coalesce(_broken(column, test), F.lit(False))
+        if column != but:
+            ok = ok & ~F.coalesce(_broken(column, test), F.lit(False))
     return ok
 
 
@@ -115,8 +116,15 @@ def silver_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """Every valid cleaned line, all versions (before deduplication)."""
-    return clean_sales(raw).select(*SILVER_COLUMNS).where(valid_line())
+    """Every valid cleaned line, all versions (before deduplication).
+
+    Rules on stored columns reach the scan.  The parsed order number is tested by an
+    ``explode`` of none or one value: a filter would be moved below the projection
+    that parses it, and the parser would run twice per row.
+    """
+    cleaned = clean_sales(raw).select(*SILVER_COLUMNS).where(valid_line(but="orderID"))
+    number = F.explode(F.when(F.col("orderID").isNotNull(), F.array("orderID")))
+    return cleaned.select(number.alias("orderID"), *SILVER_COLUMNS[1:])
 
 
 def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:

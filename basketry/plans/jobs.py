@@ -22,7 +22,7 @@ from basketry.operators.cleaning import LINE_COLUMNS, clean_sales, silver_lines
 from basketry.operators.quality import validate_sales
 from basketry.plans.common import order_lines
 from basketry.session import scratch_dir
-from basketry.sources.files import clustered_write, csv_scan, sink_path
+from basketry.sources.files import by_header, clustered_write, csv_values, missing_columns, sink_path
 from basketry.streaming import tables
 from basketry.streaming.incremental import batch_ranges, merge_batch, running_counts, store_batch_counts
 
@@ -48,7 +48,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, out: str) -> dict[str,
     silver = _write(silver_lines(raw), f"{out}/silver")
     written = {"silver": silver}
     written["dim_products"] = _write(W.dim_products(silver), f"{out}/dim_products")
-    written["dim_date"] = _write(W.dim_date_of(silver), f"{out}/dim_date")
+    written["dim_date"] = _write(W.dim_date(spark), f"{out}/dim_date")
     written["dim_product_group"] = _write(W.dim_product_group(silver), f"{out}/dim_product_group")
     written["fact_sales"] = clustered_write(W.fact_sales(silver), f"{out}/fact_sales")
     written["order_product_sets"] = _write(B.baskets_by_month(silver), f"{out}/order_product_sets")
@@ -149,45 +149,40 @@ class ValidationFailed(RuntimeError):
         self.failed = failed
 
 
-def land_csv_files(spark: SparkSession, landing: str, raw: str, checkpoint: str) -> DataFrame:
-    """Land the rows of each new CSV file of ``landing`` in the raw layer once.
+def land_csv_files(spark: SparkSession, landing: str, arrivals: DataFrame, raw: str) -> DataFrame | None:
+    """Add the lines of each newly arrived file to the raw layer; returns that layer, None while nothing has arrived.
 
-    A file stream tracks the files it has read in its checkpoint; file names
-    already present in the raw layer are skipped as well, so a rerun or a
-    re-sent file lands nothing twice.  Returns the raw layer.
+    ``arrivals`` names the files (file_name, below ``landing``), once or more often.
+    A file whose lines are in the raw layer is not read again, so a rerun or a file that
+    arrives twice lands nothing twice.  Lines keep their values as texts beside the
+    header they came with.
     """
-    stream = (spark.readStream.schema(LANDED_CSV_SCHEMA).option("header", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("escape", '"').option("multiLine", True)
-              .csv(landing).withColumn("file_name", F.col("_metadata.file_name")))
-
-    def land(batch: DataFrame, epoch: int) -> None:
-        rows = batch
-        if tables.exists(spark, raw):
-            known = spark.read.parquet(raw).select("file_name").distinct()
-            rows = rows.join(known, "file_name", "left_anti")
-        rows.write.mode("append").parquet(raw)
-
-    query = (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    names = arrivals.select("file_name").distinct()
     if tables.exists(spark, raw):
-        return spark.read.parquet(raw)
-    return csv_scan(spark, landing, LANDED_CSV_SCHEMA).withColumn("file_name", F.lit(None).cast("string")).limit(0)
-
-
-def retail_etl(spark: SparkSession, landing: str, out: str, name: str = "retails.csv",
-               prefix: str = "cleaned_raw", checkpoint: str | None = None) -> DataFrame:
+        names = names.join(spark.read.parquet(raw).select("file_name").distinct(), "file_name", "left_anti")
+    new = [f"{landing.rstrip('/')}/{r[0]}" for r in names.collect()]  # paths to read, as Spark lists them
+    if new:
+        base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing).toUri().getPath() + "/"
+        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        name = F.substring(path, F.locate(base, path) + F.lit(len(base)), F.length(path))
+        csv_values(spark, new).withColumn("file_name", name).write.mode("append").parquet(raw)
+    return spark.read.parquet(raw) if tables.exists(spark, raw) else None
+
+
+def retail_etl(spark: SparkSession, landing: str, arrivals: DataFrame, out: str, name: str = "retails.csv",
+               prefix: str = "cleaned_raw") -> DataFrame:
     """Land, read, clean and validate order-line CSV files; write cleaned Parquet only if valid.
 
-    Returns the validation report.  Raises ``ValueError`` on empty input and
-    ``ValidationFailed`` (carrying the report) when any check fails, in which
-    case nothing is written.
+    Every file's columns are found by its own header.  A column that any file lacks
+    counts as missing and fails the check ``present``.  Returns the validation report.
+    Raises ``ValueError`` on empty input and ``ValidationFailed`` (carrying the report)
+    when any check fails, in which case nothing is written.
     """
-    checkpoint = checkpoint or f"{out}/_landing_checkpoint"
-    landed = land_csv_files(spark, landing, f"{out}/raw", checkpoint)
-    cleaned = clean_sales(landed.select(*[c.split()[0] for c in LANDED_CSV_SCHEMA.split(", ")]))
-    cleaned = cleaned.select(*LINE_COLUMNS).persist()
+    values = land_csv_files(spark, landing, arrivals, f"{out}/raw")
+    if values is None:
+        raise ValueError("no order lines to load")
+    missing = missing_columns(values, [c.split()[0] for c in LANDED_CSV_SCHEMA.split(", ")])
+    cleaned = clean_sales(by_header(values, LANDED_CSV_SCHEMA).drop(*missing)).persist()
     try:
         if cleaned.isEmpty():
             raise ValueError("no order lines to load")
@@ -197,7 +192,7 @@ def retail_etl(spark: SparkSession, landing: str, out: str, name: str = "retails
         failed = [f"{r['check']}:{r['column_name']}" for r in rows if not r["passed"]]
         if failed:
             raise ValidationFailed(report, failed)
-        cleaned.write.mode("overwrite").parquet(sink_path(out, name, prefix))
+        cleaned.select(*LINE_COLUMNS).write.mode("overwrite").parquet(sink_path(out, name, prefix))
         return report
     finally:
         cleaned.unpersist()

@@ -143,9 +143,9 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
     return product_dimension(spark, root)
 
 
-def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar of every day between the first and last order date of the silver lines."""
-    return W.dim_date_of(line_keys(spark, root))
+def dim_date(spark: SparkSession, root: str, start: str = "2024-01-01", days: int = 730) -> DataFrame:
+    """The planned calendar, days without orders included, with the number of orders on each day."""
+    return W.order_calendar(W.dim_date(spark, start, days), line_keys(spark, root))
 
 
 def dim_product_group(spark: SparkSession, root: str) -> DataFrame:

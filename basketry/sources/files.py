@@ -9,14 +9,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.orders import yyyymm
 
 
+# How order lines are written as CSV: blanks count, and a quote in a quoted value is doubled.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under the folder ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
@@ -28,17 +34,56 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     An empty path name or a path that does not exist raises; a header-only
     file gives zero rows with the header's columns.  Quotes inside a
     quoted value are doubled, and such a value may hold commas and line breaks.
+    A header that names other columns than the schema, or in another order,
+    fails the read; ``csv_values`` and ``by_header`` load such files.
     """
     if not path:
         raise ValueError("a CSV path is required")
-    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("escape", '"').option("multiLine", True))
+    reader = spark.read.options(header=True, **CSV_OPTIONS)
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.schema(schema).option("enforceSchema", False).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
+# Columns that a landed CSV file may have.
+MAX_COLUMNS = 100
+
+
+def csv_values(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of CSV files, the header too: its values as texts, its file and a number that grows down the file."""
+    names = [f"c{i}" for i in range(MAX_COLUMNS)]
+    lines = spark.read.options(header=False, **CSV_OPTIONS).schema(", ".join(f"{n} string" for n in names))
+    values = F.array(*names)
+    # the place of the last value that is there, so that short lines are stored short
+    width = F.greatest(*[F.when(F.col(n).isNotNull(), i + 1).otherwise(0) for i, n in enumerate(names)])
+    return lines.csv(list(paths)).select(F.col("_metadata.file_path").alias("file_path"),
+                                         F.monotonically_increasing_id().alias("line"),
+                                         F.slice(values, 1, width).alias("values"))
+
+
+def headers(values: DataFrame) -> DataFrame:
+    """The first line of every file of a stored ``csv_values`` table: file_path, header, first."""
+    return values.groupBy("file_path").agg(F.min_by("values", "line").alias("header"), F.min("line").alias("first"))
+
+
+def by_header(values: DataFrame, schema: str) -> DataFrame:
+    """The lines of a stored ``csv_values`` table as typed columns, each found by its name in the file's own header.
+
+    Files may order their columns differently and have more.  A value that does not
+    fit its type, and a column that a file lacks, give null; names are compared exactly.
+    """
+    lines = values.join(headers(values), "file_path").where(F.col("line") > F.col("first"))
+    return lines.select(*[
+        F.get("values", F.array_position("header", F.lit(f.name)).cast("int") - 1).try_cast(f.dataType).alias(f.name)
+        for f in T.StructType.fromDDL(schema)])
+
+
+def missing_columns(values: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that the header of at least one file lacks."""
+    lacking = F.array_except(F.array(*[F.lit(n) for n in names]), "header")
+    return [r[0] for r in headers(values).select(F.explode(lacking)).distinct().collect()]
+
+
 def sink_path(root: str, name: str, prefix: str = "cleaned_raw") -> str:
     """Target ``root/prefix/name``: the name loses its last extension, the prefix its trailing slashes."""
     stem = name.rsplit(".", 1)[0] if "." in name else name
@@ -110,3 +155,22 @@ def clustered_write(df: DataFrame, path: str, date_col: str = "orderDate",
         writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def monthly_write(df: DataFrame, path: str, month: Column) -> None:
+    """Write a table with one folder per YYYYMM ``month``, replacing what was there.
+
+    Rows of a month come together, so that a small month is one file; Spark splits a large one.
+    """
+    (df.withColumn("yyyymm", month).hint("rebalance", "yyyymm").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("yyyymm").parquet(path))
+
+
+def read_months(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """The rows of a month-partitioned table, from the folders of the months ``first`` to ``last`` alone."""
+    rows = spark.read.parquet(path)
+    if first is not None:
+        rows = rows.where(F.col("yyyymm") >= first)
+    if last is not None:
+        rows = rows.where(F.col("yyyymm") <= last)
+    return rows.drop("yyyymm")
