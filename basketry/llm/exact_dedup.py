@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.shared import read_table, stored, with_row_key
+from basketry.llm.shared import any_columns, read_table, stored, with_row_key
 
 CHUNK = 1 << 16
 PRIME = (1 << 31) - 1
@@ -121,6 +121,7 @@ def copy_groups(docs: DataFrame, prime: int = PRIME) -> tuple[DataFrame, DataFra
         (F.col("row_key") == F.col("keep.row_key")).alias("kept"), "text_sha256")
 
 
+@any_columns
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay when each text is kept once, with all their columns."""
     keyed, groups = copy_groups(docs)
@@ -129,4 +130,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of equal texts of every document, and which one stays."""
-    return copy_groups(read_table(spark, root, "documents"))[1].drop("row_key")
+    return copy_groups(read_table(spark, root, "documents").select("doc_id", "text"))[1].drop("row_key")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
-from basketry.llm.shared import read_table, stored, with_row_key
+from basketry.llm.shared import any_columns, read_table, stored, with_row_key
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -296,6 +296,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
         (F.col("row_key") == F.col("keep.row_key")).alias("kept"))
 
 
+@any_columns
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of each class of near copies, with all its columns."""
     keyed, classes = near_classes(docs)
@@ -304,4 +305,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies of every document."""
-    return near_classes(read_table(spark, root, "documents"))[1].drop("row_key")
+    return near_classes(read_table(spark, root, "documents").select("doc_id", "text"))[1].drop("row_key")

@@ -61,31 +61,33 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 
     Returns slots (length, first_rank, last_rank, first_sequence, offset): the
     pieces of a length with ranks in that range lie at the offset in consecutive
-    sequences.  Sequences that are filled alike stay one run until a length has
-    too few pieces for all of them, so the plan is short whatever the counts are.
+    sequences.  Sequences that are filled alike stay one run, so the plan is short
+    whatever the counts are.
     """
     runs: dict[int, list[tuple[int, int]]] = defaultdict(list)  # gap: (first sequence, sequences)
     slots, opened = [], 0
     for length in sorted(histogram, reverse=True):
         left, rank = histogram[length], 0
         while left:
-            gap = min((g for g in runs if g >= length), default=None)
-            if gap is None:
-                fit = capacity // length  # new sequences take as many of this length as go in
-                take = -(-left // fit)
-                runs[capacity].append((opened, take))
-                opened += take
-                continue
+            gap = min((g for g in runs if g >= length), default=capacity)
+            if gap not in runs:
+                new = -(-left // (capacity // length))
+                runs[capacity].append((opened, new))
+                opened += new
             first, many = runs[gap].pop()
+            # equal pieces fill one sequence before they go on to the next
+            each = min(gap // length, left)
+            filled = min(many, left // each)
+            for n in range(each):
+                slots.append((length, rank, rank + filled - 1, first, capacity - gap + n * length))
+                rank += filled
+            left -= each * filled
+            if many > filled:
+                runs[gap].append((first + filled, many - filled))
+            if gap > each * length:
+                runs[gap - each * length].append((first, filled))
             if not runs[gap]:
                 del runs[gap]
-            take = min(many, left)
-            slots.append((length, rank, rank + take - 1, first, capacity - gap))
-            if many > take:
-                runs[gap].append((first + take, many - take))
-            if gap > length:
-                runs[gap - length].append((first, take))
-            left, rank = left - take, rank + take
     return slots
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,6 +63,17 @@ def with_row_key(docs: DataFrame, name: str = "row_key") -> DataFrame:
         return stored(docs, "rows").select("*", place.alias(name))
 
 
+def any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on documents take tables whose further columns have names that it uses itself."""
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **more) -> DataFrame:
+        further = {c: f"_column{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+        out = operator(docs.withColumnsRenamed(further), *args, **more)
+        return out.withColumnsRenamed({new: c for c, new in further.items()})
+
+    return run
+
+
 def running_totals(df: DataFrame, order: Sequence[str], totals: dict[str, str]) -> DataFrame:
     """Add the totals over all rows that come earlier in ``order``.
 

@@ -2,24 +2,25 @@
 
 Terms come from labelled texts: words that toxic ones hold far more often than
 chance allows.  They form a trie.  A Levenshtein automaton runs along with it, so
-one pass over the letters of a word finds the terms within an edit of it.  Each
-find is weighed by the evidence of the labels, and by its neighbours: a term in
-quotation marks or after a verb of reporting counts less than one aimed at a
-reader.
+one pass over the letters of a word finds the terms within an edit of it.  The
+words around each find tell whether it is quoted, reported or aimed at a reader.
+How much each of these counts is fitted to the labels.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from basketry.llm.shared import read_table, stored
+from basketry.llm.shared import any_columns, read_table, stored
 
 #: Labelled texts that the lexicon is learned from, at most (about).
 SAMPLE = 20_000
@@ -27,13 +28,17 @@ THRESHOLD = 0.7
 
 #: Words on each side of a term that tell quotation from abuse.
 WINDOW = 4
-QUOTED, AIMED = 0.3, 1.2
-#: Log-odds that each further term adds.
-FURTHER = 0.25
-_REPORTS = frozenset("said says wrote writes called calls quoted quote word term dit écrit sagte schrieb dijo escribió".split())
+#: Verbs that report what somebody else said, and words that address a reader.
+_REPORTS = frozenset("said says wrote writes called calls quoted quote dit écrit sagte schrieb dijo escribió".split())
 _READERS = frozenset("you your you're du dein dich sie tu vous votre tú usted eres".split())
 _OPEN, _CLOSE = "\"'“”„«‘’", "\"'“”»’‘"
 
+#: What a text's finds are weighed by: the strongest open one, how far a quoted one is above
+#: it, further terms, the strongest one aimed at a reader.  Labels move the weights from here.
+START = (1.0, 0.3, 0.25, 0.2)
+#: How many labelled texts it takes, about, to move a weight.
+FIRMNESS = 2.0
+
 #: DuckDB statement of the word counts over tables ``documents`` and ``labels``.
 TERM_COUNTS_SQL = """
 WITH words AS (SELECT DISTINCT doc_id, toxic, unnest(regexp_split_to_array(lower(text), '[^\\p{L}\\p{N}]+')) AS word
@@ -139,23 +144,75 @@ def _bare(word: str) -> str:
 
 
 class Model(NamedTuple):
-    """Terms with the log-odds of an exact and of a misspelled find, and the log-odds without any."""
+    """Terms with the log-odds of an exact and of a misspelled find, the log-odds without any, and weights as ``START``."""
 
     terms: list[str]
     exact: list[float]
     fuzzy: list[float]
     bias: float
-
-
-def context_weight(words: list[str], at: int) -> float:
-    """How far the words around a term make it abuse rather than quotation."""
-    near = words[max(0, at - WINDOW):at + WINDOW + 1]
-    opened = any(w[:1] in _OPEN for w in words[max(0, at - WINDOW):at + 1] if w)
-    closed = any(w.rstrip(".,;:!?")[-1:] in _CLOSE for w in words[at:at + WINDOW + 1] if w.rstrip(".,;:!?"))
-    bare = {_bare(w) for w in near}
-    if opened and closed or bare & _REPORTS:
-        return QUOTED
-    return AIMED if bare & _READERS else 1.0
+    weights: tuple[float, ...] = START
+
+
+def _in_marks(words: list[str], at: int) -> bool:
+    """Whether quotation marks stand around a term, the nearest on each side facing it."""
+    for word in reversed(words[max(0, at - WINDOW):at + 1]):
+        if word is not words[at] and word.rstrip(".,;:!?")[-1:] in _CLOSE:
+            return False
+        if word[:1] in _OPEN:
+            break
+    else:
+        return False
+    for word in words[at:at + WINDOW + 1]:
+        if word is not words[at] and word[:1] in _OPEN:
+            return False
+        if word.rstrip(".,;:!?")[-1:] in _CLOSE:
+            return True
+    return False
+
+
+def context(words: list[str], at: int) -> tuple[bool, bool]:
+    """Whether a term is quoted, and whether it is aimed at a reader.
+
+    Quoted means in quotation marks, or after a verb of reporting with nobody addressed.
+    """
+    before = {_bare(w) for w in words[max(0, at - WINDOW):at]}
+    aimed = not _READERS.isdisjoint(before | {_bare(w) for w in words[at + 1:at + WINDOW + 1]})
+    quoted = _in_marks(words, at) or not (aimed or _REPORTS.isdisjoint(before))
+    return quoted, aimed and not quoted
+
+
+def _measures(text: str, match: Callable[[str], tuple], model: Model) -> tuple[float, ...]:
+    """What ``START`` lists, for one text."""
+    words = text.lower().split()
+    plain, marked, direct = {}, 0.0, 0.0
+    for at, found in enumerate(map(match, words)):
+        for term, edits in found:
+            value = (model.fuzzy if edits else model.exact)[term]
+            if not value:
+                continue
+            quoted, aimed = context(words, at)
+            if quoted:
+                marked = max(marked, value)
+            else:
+                plain[term] = max(plain.get(term, 0.0), value)
+                direct = max(direct, value * aimed)
+    strongest = max(plain.values(), default=0.0)
+    return strongest, max(0.0, marked - strongest), float(max(0, len(plain) - 1)), direct
+
+
+def fit_weights(measures: np.ndarray, toxic: np.ndarray, bias: float) -> tuple[float, tuple[float, ...]]:
+    """Bias and weights by logistic regression, held near ``START`` where the labels say little."""
+    x = np.column_stack([np.ones(len(measures)), measures])
+    start = np.array([bias, *START])
+    w, firm = start.copy(), np.diag([0.01, *[FIRMNESS] * len(START)])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (p - toxic) + firm @ (w - start)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + firm, slope)
+        w -= step * min(1.0, 1 / max(1e-9, np.abs(step).max()))
+    w[1:] = np.maximum(w[1:], 0)
+    w[2] = min(w[2], w[1])  # a quoted term never counts more than an open one
+    return float(w[0]), tuple(map(float, w[1:]))
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
@@ -182,7 +239,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     ratio = 2 * (a * F.log(a / n / part) + F.when(n > a, (n - a) * F.log((n - a) / n / (1 - part))).otherwise(0))
     bound = 2 * math.log(max(2, counts.count()) / 0.05)
     terms = (counts.filter((a > 0) & (a / n > 0.75)).withColumn("ratio", ratio).filter(F.col("ratio") > bound)
-             .orderBy(F.desc("ratio"), "word").limit(2_000).collect())
+             .orderBy(F.desc("ratio"), "word").collect())  # words of the bounded sample
     names = [r["word"] for r in terms]
 
     def odds(found: int, clean: int) -> float:
@@ -192,7 +249,21 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     near = {r["term"]: r for r in near.groupBy("term").agg(F.sum(F.col("toxic").cast("long")).alias("a"), F.count("*").alias("n")).collect()}
     exact = [odds(r["toxic_docs"], r["clean_docs"]) for r in terms]
     fuzzy = [min(x, odds(near[i]["a"], near[i]["n"] - near[i]["a"])) if i in near else 0.7 * x for i, x in enumerate(exact)]
-    return Model(names, exact, [y if y > x / 2 else 0.0 for x, y in zip(exact, fuzzy)], bias)
+    model = Model(names, exact, [y if y > x / 2 else 0.0 for x, y in zip(exact, fuzzy)], bias)
+    rows = _measured(texts.select("toxic", "text"), model).select("toxic", "measures").collect()  # the sample again
+    return model._replace(**dict(zip(("bias", "weights"), fit_weights(
+        np.array([r["measures"] for r in rows]), np.array([r["toxic"] for r in rows]), bias))))
+
+
+def _measured(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with the measures of each text."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        match = _Matches(Lexicon(model.terms)).__getitem__
+        for batch in batches:
+            found = [_measures(text.as_py() or "", match, model) for text in batch.column("text")]
+            yield batch.append_column("measures", pa.array(found, pa.list_(pa.float64())))
+
+    return docs.mapInArrow(measure, StructType([*docs.schema.fields]).add("measures", ArrayType(DoubleType())))
 
 
 def _finds(texts: DataFrame, terms: list[str]) -> DataFrame:
@@ -215,29 +286,17 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     The strongest find decides, and every further term adds a little: terms that go
     together are no independent evidence, and long texts hold more words.  A column
-    of that name is replaced.
+    of that name is replaced.  Repeated rows score alike; an empty table stays empty.
     """
-    docs = docs.drop("toxicity")
+    weighed = sum((F.get("measures", F.lit(i)) * w for i, w in enumerate(model.weights)), F.lit(model.bias))
+    return (_measured(docs.drop("toxicity"), model)
+            .withColumn("toxicity", 1 / (1 + F.exp(-F.least(weighed, F.lit(30.0))))).drop("measures"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = _Matches(Lexicon(model.terms)).__getitem__
-        for batch in batches:
-            out = []
-            for text in batch.column("text"):
-                words = (text.as_py() or "").lower().split()
-                best: dict[int, float] = {}
-                for at, found in enumerate(map(match, words)):
-                    for term, edits in found:
-                        weight = (model.fuzzy if edits else model.exact)[term] * context_weight(words, at)
-                        if weight:
-                            best[term] = max(best.get(term, 0.0), weight)
-                weight = max(best.values(), default=0.0) + FURTHER * max(0, len(best) - 1)
-                out.append(1 / (1 + math.exp(-min(30.0, model.bias + weight))))
-            yield batch.append_column("toxicity", pa.array(out, pa.float64()))
-
-    from pyspark.sql.types import DoubleType, StructType
-
-    return docs.mapInArrow(score, StructType([*docs.schema.fields]).add("toxicity", DoubleType()))
+
+@any_columns
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    return score_texts(docs, model).filter(F.col("toxicity") < threshold).drop("toxicity")
 
 
 def held_out(doc_id: str = "doc_id"):

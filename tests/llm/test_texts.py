@@ -66,6 +66,29 @@ def test_surrogates_are_consistent_and_distinct(corpus):
     assert len({new[i].text for i in range(6, 306)}) == 300 and all(r.n_chars in (None, len(r.text or "")) for r in new.values())
 
 
+def test_people_and_numbers_keep_one_surrogate(spark):
+    """Made-up people and numbers, each in several spellings."""
+    texts = ["Mr. John Smith met Mr. Smith. Later John Smith left. SMITH's hat, O'Smith.", "Mrs. Smith and Mr. John",
+             "Mr. Juan Carlos Maria de la Cruz Lopez came. Juan Lopez Cruz", "Mr. Γιώργος Παππάς", "John Smith, the baker",
+             "+1 212-555-1234 or +12125551234 or 212-555-1234", "4111 1111 1111 1111 and 4111111111111111", "Mr. " + "Word " * 30_000]
+    docs = spark.createDataFrame([(i, t, "a", "b") for i, t in enumerate(texts)], "doc_id long, text string, row_key string, new string")
+    out = surrogates.replace_personal_data(docs, "k")
+    assert out.columns == docs.columns and {(r.row_key, r.new) for r in out.collect()} == {("a", "b")}
+    new = {r.doc_id: r.text for r in out.collect()}
+    john, smith = re.match(r"Mr\. (\w+ron) (\w+) met", new[0]).groups()
+    assert new[0] == f"Mr. {john} {smith} met Mr. {smith}. Later {john} {smith} left. {smith.upper()}'s hat, O'Smith."
+    assert new[1] == f"Mrs. {smith} and Mr. {john}"
+    juan, *_, cruz, lopez = re.fullmatch(r"Mr\. (\w+) (\w+) (\w+) de la (\w+) (\w+) came\. \1 \5 \4", new[2]).groups()
+    assert not {"Juan", "Carlos", "Maria", "Cruz", "Lopez"} & set(re.findall(r"\w+", new[2])) and len({juan, cruz, lopez}) == 3
+    assert re.fullmatch(r"Mr\. [Α-Ω][α-ω]+ρον [Α-Ω][α-ω]+", new[3]) and new[4] == texts[4]
+    numbers = [re.sub(r"\D", "", n) for n in new[5].split(" or ")]
+    assert numbers[0] == numbers[1] == "1" + numbers[2] and "5551234" not in numbers[0]
+    cards = [re.sub(r"\D", "", n) for n in new[6].split(" and ")]
+    digits = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(cards[0]))]
+    assert cards[0] == cards[1] != "4111111111111111" and sum(d - 9 * (d > 9) for d in digits) % 10 == 0
+    assert "Word" not in new[7]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     values = spark.createDataFrame([("card", str(i)) for i in range(60)], "kind string, identity string")
     # short values of one kind: many draws meet, and half the range is taken by real values
@@ -107,6 +130,27 @@ def test_toxicity_learns_terms_and_context(spark, corpus):
     assert toxicity.score_texts(new, unlearned).count() == 5
 
 
+def test_quotation_is_told_from_abuse(corpus):
+    """Made-up sentences around an invented insult."""
+    model = toxicity.Model(["grumbleface"], [5.0], [4.0], -3.0)
+    abuse = ["you are a grumbleface", "you grumbleface he said", "in a word you grumbleface", "she said you are a grumbleface",
+             "what \"fine\" work, grumbleface, \"really\""]
+    quoted = ["she wrote of a grumbleface", "the word \"grumbleface\" is old", "a «silly grumbleface», so it read"]
+    score = {r.text: r.toxicity for r in toxicity.score_texts(corpus(abuse + quoted), model).collect()}
+    assert min(score[t] for t in abuse) > toxicity.THRESHOLD > max(score[t] for t in quoted)
+    docs = corpus(abuse + quoted).withColumnsRenamed({"lang": "toxicity", "source": "measures"})
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(quoted)
+
+
+def test_weights_follow_the_labels():
+    draw = np.random.default_rng(3)
+    found = np.column_stack([draw.choice([0.0, 5.0], 400), draw.choice([0.0, 5.0], 400), np.zeros(400), np.zeros(400)])
+    bias, weights = toxicity.fit_weights(found, (found[:, 0] > 0).astype(int), 0.0)
+    assert bias < -2 and bias + 5 * weights[0] > 2 and weights[1] < 0.1
+    assert toxicity.fit_weights(found[:0], np.array([]), -1.0) == (-1.0, toxicity.START)
+
+
 def test_terms_joined_to_other_text_are_found(corpus):
     """Made-up insults inside words with punctuation."""
     model = toxicity.Model(["grumbleface", "snorkwad"], [5.0, 5.0], [4.0, 4.0], -3.0)

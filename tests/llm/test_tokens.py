@@ -75,6 +75,11 @@ def test_plan_equals_best_fit_piece_by_piece(capacity):
     assert len(used) == len(gaps)
 
 
+def test_equal_pieces_fill_one_sequence_before_the_next():
+    slots = packing.plan_slots({6: 1, 4: 7, 3: 4}, 16)
+    assert max(first + high - low for _, low, high, first, _ in slots) == 2
+
+
 def test_packed_sequences_hold_every_token(spark, corpus):
     docs = corpus(ODD).unionAll(corpus(ODD))  # repeated ids too
     pieces = packing.stored(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2, 50), "pieces")
