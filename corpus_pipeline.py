@@ -16,8 +16,7 @@ from basketry.llm.shared import read_table, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose score reaches the threshold; the labels beside them teach the score."""
     labels = read_table(spark, sf_dir, "labels").filter(~toxicity.held_out())
-    scored = toxicity.score_texts(docs, toxicity.learn(docs, labels))
-    return scored.filter(scored["toxicity"] < toxicity.THRESHOLD).select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.learn(docs, labels))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data."""
-    return surrogates.replace_personal_data(docs, secret="change me")
+    """Put surrogates in the place of personal data, by the secret of the session."""
+    return surrogates.replace_personal_data(docs, surrogates.session_secret(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
