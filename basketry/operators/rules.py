@@ -112,6 +112,34 @@ def top_rules(counted: DataFrame, k: int = 20) -> DataFrame:
                       "antecedent", "consequent", "confidence", "lift", kind.alias("relationship_type"))
 
 
+def backtest(rules: DataFrame, later: DataFrame) -> DataFrame:
+    """How each rule held in the ``later`` baskets (items): orders with its antecedent, confidence and lift there.
+
+    Equal baskets are counted first, so each is matched once.  Rules are found by the first
+    item of their antecedent; those that no later basket holds stay, with null ratios.
+    """
+    weighed = later.groupBy("items").agg(F.count("*").alias("w"))
+
+    def holds(items: str):
+        return F.size(F.array_except(items, "items")) == 0
+
+    def orders_with(sets: DataFrame, items: str, *also: str) -> DataFrame:
+        """Baskets that hold the set ``items``, and of these the ones that hold ``also``."""
+        keyed = weighed.select("items", "w", F.explode("items").alias("first")).join(
+            sets.withColumn("first", F.col(items)[0]), "first").where(holds(items))
+        both = [F.sum(F.when(holds(c), F.col("w")).otherwise(0)).alias("both") for c in also]
+        return keyed.groupBy(*sets.columns).agg(F.sum("w").alias(f"{items}_orders"), *both)
+
+    found = orders_with(rules.select("antecedent", "consequent"), "antecedent", "consequent")
+    wanted = orders_with(rules.select("consequent").distinct(), "consequent")
+    total = later.agg(F.count("*")).scalar()
+    confidence = F.col("both") / F.col("antecedent_orders")
+    return (rules.join(found, ["antecedent", "consequent"], "left").join(wanted, "consequent", "left")
+            .select("antecedent", "consequent", "confidence", "lift",
+                    F.coalesce("antecedent_orders", F.lit(0)).alias("later_orders"), confidence.alias("later_confidence"),
+                    (confidence * total / F.col("consequent_orders")).alias("later_lift")))
+
+
 def recommendations(basket_rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Per basket: consequents of rules whose antecedent it contains, minus its own items.
 

@@ -10,6 +10,7 @@ operators from ``basketry.operators.paths`` and ``basketry.operators.rules``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from basketry.functions.orders import in_months
 from basketry.operators import itemsets as I
 from basketry.operators import paths as P
 from basketry.operators import rules as R
+from basketry.operators.customers import CUTOFF
 from basketry.plans.common import line_keys
 from basketry.session import checkpoint_root
 from basketry.sources.files import read_table
@@ -258,6 +260,24 @@ def association_rules(spark: SparkSession, root: str, min_support: float = 0.01,
     return R.with_rule_metrics(counted).select(*R.RULE_COLUMNS)
 
 
+def rule_backtest(spark: SparkSession, root: str, cutoff: date = CUTOFF, min_support: float = 0.01,
+                  min_confidence: float = 0.5) -> DataFrame:
+    """Rules mined from the orders before ``cutoff``, and how each held in those from then on."""
+    lines = line_keys(spark, root)
+
+    def side(earlier: bool) -> DataFrame:
+        dated = F.col("orderDate") < F.lit(cutoff)
+        return P.as_transactions(lines.where(dated if earlier else ~dated), "orderID", "productID", "orderDate")
+
+    rules = R.with_rule_metrics(_rule_counts(side(True), min_support, min_confidence))
+    return R.backtest(rules, R.baskets(side(False)).select("items"))
+
+
+def monthly_pair_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Month by month support and lift of every pair of products bought together."""
+    return I.monthly_pair_trend(line_keys(spark, root))
+
+
 def txn_association_rules(spark: SparkSession, root: str, min_support: float = 0.01,
                           min_confidence: float = 0.5) -> DataFrame:
     """Association rules between item-code sets of the generic transactions."""

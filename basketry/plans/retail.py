@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import baskets as B
 from basketry.operators import cleaning as C
+from basketry.operators import customers as U
 from basketry.operators import quality as Q
+from basketry.operators import reports as P
 from basketry.operators import sales as S
 from basketry.operators import star as W
 from basketry.plans.common import line_keys, order_lines, silver
@@ -241,3 +243,33 @@ COPURCHASE_SHARE_BITMAP_SQL = C.with_silver("""
 SELECT count(*) FILTER (WHERE found = 2) AS matched_orders, count(*) AS total_orders,
        CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE found = 2) / count(*) END AS share_pct
 FROM per_order""")
+
+
+def next_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which product customers go on to buy after another one."""
+    return U.next_purchase_pairs(line_keys(spark, root))
+
+
+def customer_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Products that each customer has not bought yet, learned from all customers."""
+    return U.customer_recommendations(line_keys(spark, root), k)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, category and city with every subtotal."""
+    return P.sales_cube(silver(spark, root), read_table(spark, root, "products"), read_table(spark, root, "shoppers"))
+
+
+def reconcile_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals of every batch, and its lines as invalid, superseded or kept."""
+    return P.reconcile_loads(order_lines(spark, root), silver(spark, root), read_table(spark, root, "file_arrivals"))
+
+
+def restated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's sales as known at the end of every month."""
+    return P.restated_sales(order_lines(spark, root), read_table(spark, root, "file_arrivals"))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of every product expected on each day of the coming quarter."""
+    return P.demand_forecast(silver(spark, root))
