@@ -24,7 +24,7 @@ from basketry.plans.common import order_lines
 from basketry.session import scratch_dir
 from basketry.sources.files import by_header, clustered_write, csv_values, missing_columns, sink_path
 from basketry.streaming import tables
-from basketry.streaming.incremental import batch_ranges, merge_batch, running_counts, store_batch_counts
+from basketry.streaming.incremental import merge_batch, running_counts, store_batch_counts
 
 # Tables the warehouse build writes, in build order.
 WAREHOUSE_TABLES = ("silver", "dim_products", "dim_date", "dim_product_group", "fact_sales",
@@ -112,18 +112,14 @@ def refresh_paths(spark: SparkSession, root: str, table: str | None = None) -> D
     return spark.read.parquet(tables.write_version(nodes, table))
 
 
-def upsert_latest(spark: SparkSession, root: str, table: str | None = None, steps: int = 3) -> DataFrame:
-    """Merge the cleaned lines into a stored table batch range by batch range.
-
-    Every row is merged; the batch IDs are only split into ``steps``
-    consecutive ranges to show the table being updated load after load.
-    """
+def upsert_latest(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the cleaned lines into a stored table, one load batch after the other."""
     table = table or scratch_dir(spark, "upsert")
     cleaned = clean_sales(order_lines(spark, root))
-    merged = None
-    for lo, hi in batch_ranges(cleaned, steps):
-        merged = merge_batch(spark, table, cleaned.where(F.col("batch_id").between(lo, hi)))
-    return merged if merged is not None else cleaned.limit(0)
+    merged = cleaned.limit(0)
+    for batch, in sorted(cleaned.select("batch_id").distinct().collect()):
+        merged = merge_batch(spark, table, cleaned.where(F.col("batch_id") == batch))
+    return merged
 
 
 def merge_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

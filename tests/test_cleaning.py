@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning as C
 from basketry.operators import quality as Q
-from basketry.streaming import incremental
+from basketry.streaming import incremental, tables
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
        "salesamount double, batch_id bigint, source_file string")
@@ -93,3 +93,20 @@ def test_batch_counts_ignore_replays(spark, raw, tmp_path):
     incremental.store_batch_counts(silver.where("batch_id = 4"), path)
     got = {r["productID"]: (r["line_count"], r["total_quantity"]) for r in incremental.running_counts(spark, path).collect()}
     assert got == {1: (1, 5), 2: (1, 1)}
+
+
+def test_merge_rewrites_only_the_months_of_the_batch(spark, tmp_path):
+    table = str(tmp_path / "lines")
+    schema = ("orderID int, orderDate date, productID int, productName string, customerID string, quantity int, "
+              "salesamount double, batch_id bigint, source_file string")
+    # Made-up lines of two months and of none, then a correction in June.
+    first = [(1, dt.date(2024, 5, 1), 1, "Tea", "c", 1, 1.0, 1, "f"), (2, dt.date(2024, 6, 1), 1, "Tea", "c", 1, 1.0, 1, "f"),
+             (3, None, 1, "Tea", "c", 1, 1.0, 1, "f")]
+    second = [(2, dt.date(2024, 6, 1), 1, "Tea", "c", 5, 5.0, 2, "g")]
+    incremental.merge_batch(spark, table, spark.createDataFrame(first, schema))
+    before = tables.newest_parts(spark, table, "yyyymm")
+    merged = incremental.merge_batch(spark, table, spark.createDataFrame(second, schema))
+    after = tables.newest_parts(spark, table, "yyyymm")
+    assert sorted(before) == ["0", "202405", "202406"]
+    assert [m for m in after if after[m] != before[m]] == ["202406"]
+    assert sorted(map(tuple, merged.collect())) == [first[0], second[0], first[2]]
