@@ -100,7 +100,8 @@ def copy_groups(docs: DataFrame, prime: int = PRIME) -> tuple[DataFrame, DataFra
     key = ["f0", "f1", "bytes"]
     prints = stored(fingerprints(keyed, prime), "fingerprints")
     pairs = prints.groupBy(*key).agg(F.min("row_key").alias("first"), F.max("row_key").alias("last"))
-    pairs = pairs.filter("first != last").drop("last")
+    # stored: a join of two plain shuffles is split where one text has very many copies
+    pairs = stored(pairs.filter("first != last").drop("last"), "copied")
     members = prints.join(pairs, key).select("row_key", *key, (F.col("row_key") == F.col("first")).alias("is_first"))
     chunks = stored(keyed.select("row_key", "text").join(members.hint("merge"), "row_key")
                     .select(*key, "is_first", F.posexplode(_chunks(F.coalesce("text", F.lit("")))).alias("n", "chunk")),
@@ -115,7 +116,8 @@ def copy_groups(docs: DataFrame, prime: int = PRIME) -> tuple[DataFrame, DataFra
         prints = prints.withColumn("clash", F.lit(None).cast("boolean"))
     prints = prints.withColumn("digest", F.when(F.col("clash"), F.col("text_sha256")).otherwise("")).drop("clash")
     key.append("digest")
-    groups = prints.groupBy(*key).agg(F.max(F.struct("doc_id", "row_key")).alias("keep"), F.count("*").alias("group_size"))
+    groups = stored(prints.groupBy(*key).agg(F.max(F.struct("doc_id", "row_key")).alias("keep"),
+                                             F.count("*").alias("group_size")), "groups")
     return keyed, prints.join(groups, key).select(
         "row_key", "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row_key") == F.col("keep.row_key")).alias("kept"), "text_sha256")

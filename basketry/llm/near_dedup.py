@@ -286,11 +286,12 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     if not more.isEmpty():
         labels = components(links.unionAll(more))
 
-    rows = (signed.select("row_key", "doc_id", "node").join(labels, "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
-    classes = rows.groupBy("component").agg(
+    rows = stored(signed.select("row_key", "doc_id", "node").join(labels, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")), "labelled-rows")
+    # stored: a join of two plain shuffles is split where one class is very large
+    classes = stored(rows.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("keep"),
-        F.count("*").alias("class_size"))
+        F.count("*").alias("class_size")), "classes")
     return keyed, rows.join(classes, "component").select(
         "row_key", "doc_id", F.col("keep.doc_id").alias("class_id"), "class_size",
         (F.col("row_key") == F.col("keep.row_key")).alias("kept"))
