@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.orders import yyyymm
 from basketry.operators import baskets as B
 from basketry.operators import itemsets as I
 from basketry.operators import paths as P
@@ -22,7 +23,7 @@ from basketry.operators.cleaning import LINE_COLUMNS, clean_sales, silver_lines
 from basketry.operators.quality import validate_sales
 from basketry.plans.common import order_lines
 from basketry.session import scratch_dir
-from basketry.sources.files import by_header, clustered_write, csv_values, missing_columns, sink_path
+from basketry.sources.files import by_header, clustered_write, csv_values, missing_columns, monthly_write, sink_path
 from basketry.streaming import tables
 from basketry.streaming.incremental import merge_batch, running_counts, store_batch_counts
 
@@ -44,20 +45,32 @@ def _row_counts(spark: SparkSession, written: dict[str, DataFrame]) -> DataFrame
 
 
 def build_warehouse(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write silver, the star schema, baskets, itemsets and item support under ``out``."""
-    silver = _write(silver_lines(raw), f"{out}/silver")
-    written = {"silver": silver}
-    written["dim_products"] = _write(W.dim_products(silver), f"{out}/dim_products")
-    written["dim_date"] = _write(W.dim_date(spark), f"{out}/dim_date")
-    written["dim_product_group"] = _write(W.dim_product_group(silver), f"{out}/dim_product_group")
-    written["fact_sales"] = clustered_write(W.fact_sales(silver), f"{out}/fact_sales")
-    written["order_product_sets"] = _write(B.baskets_by_month(silver), f"{out}/order_product_sets")
-    written["order_product_sets_2"] = _write(B.baskets_by_date(silver), f"{out}/order_product_sets_2")
-    written["fact_sales_bitmap"] = _write(B.basket_bitmaps(silver), f"{out}/fact_sales_bitmap")
-    written["fact_itemset"] = _write(I.fact_itemset(silver), f"{out}/fact_itemset")
-    tx = P.as_transactions(silver, "orderID", "productID", "orderDate")
-    support = P.item_support(tx).withColumnRenamed("item", "productID")
-    written["frequent_items"] = _write(support, f"{out}/frequent_items")
+    """Write silver, the star schema, baskets, itemsets and item support under ``out``.
+
+    Silver, the fact and the baskets have a folder for each month.  Most tables are made
+    per order, so the silver lines are brought together by order once and kept for all.
+    """
+    def monthly(df: DataFrame, name: str, month: Column) -> DataFrame:
+        monthly_write(df, f"{out}/{name}", month)
+        return spark.read.parquet(f"{out}/{name}")
+
+    by_date = yyyymm(F.col("orderDate"))
+    written = {"silver": monthly(silver_lines(raw), "silver", by_date)}
+    lines = written["silver"].drop("yyyymm").repartition("orderID").persist()
+    try:
+        written["dim_products"] = _write(W.dim_products(lines), f"{out}/dim_products")
+        written["dim_date"] = _write(W.dim_date(spark), f"{out}/dim_date")
+        written["dim_product_group"] = _write(W.dim_product_group(lines), f"{out}/dim_product_group")
+        written["fact_sales"] = clustered_write(W.fact_sales(lines), f"{out}/fact_sales")
+        written["order_product_sets"] = monthly(B.baskets_by_month(lines), "order_product_sets",
+                                                F.col("year") * 100 + F.col("month"))
+        written["order_product_sets_2"] = monthly(B.baskets_by_date(lines), "order_product_sets_2", by_date)
+        written["fact_sales_bitmap"] = monthly(B.basket_bitmaps(lines), "fact_sales_bitmap", by_date)
+        written["fact_itemset"] = monthly(I.fact_itemset(lines), "fact_itemset", by_date)
+        support = P.item_support(P.as_transactions(lines, "orderID", "productID", "orderDate"))
+        written["frequent_items"] = _write(support.withColumnRenamed("item", "productID"), f"{out}/frequent_items")
+    finally:
+        lines.unpersist()
     return written
 
 
