@@ -143,13 +143,13 @@ def backtest(rules: DataFrame, later: DataFrame) -> DataFrame:
 def recommendations(basket_rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Per basket: consequents of rules whose antecedent it contains, minus its own items.
 
-    Rules are matched by the first antecedent item (an equi-join) and then
-    checked for full containment, so no basket is paired with every rule.
+    Equal baskets are matched once.  Rules are found by the first antecedent item (an
+    equi-join) and then checked for full containment, so no basket is paired with
+    every rule.
     """
     keyed = rules.select(F.col("antecedent")[0].alias("item"), "antecedent", "consequent")
-    items = basket_rows.select("tid", "items", F.explode("items").alias("item"))
+    items = basket_rows.select("items").distinct().select("items", F.explode("items").alias("item"))
     hits = items.join(keyed, "item").where(F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x)))
-    per = hits.groupBy("tid").agg(F.first("items").alias("items"),
-                                  F.array_distinct(F.flatten(F.collect_list("consequent"))).alias("cands"))
-    rec = F.sort_array(F.array_except("cands", "items"))
-    return per.select("tid", rec.alias("recommended")).where(F.size("recommended") > 0)
+    offers = hits.groupBy("items").agg(F.flatten(F.collect_set("consequent")).alias("offers"))
+    offers = offers.select("items", F.sort_array(F.array_except("offers", "items")).alias("recommended"))
+    return basket_rows.join(offers.where(F.size("recommended") > 0), "items").select("tid", "recommended")

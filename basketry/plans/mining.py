@@ -213,10 +213,9 @@ def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
     return I.product_pair_affinity(line_keys(spark, root))
 
 
-def approx_frequent_pairs(spark: SparkSession, root: str, min_share: float = 0.005,
-                          error: float = 0.0005) -> DataFrame:
+def approx_frequent_pairs(spark: SparkSession, root: str, min_share: float = 0.005) -> DataFrame:
     """Pairs bought together in at least ``min_share`` of orders, with their share."""
-    return I.frequent_pairs(line_keys(spark, root), min_share, error)
+    return I.frequent_pairs(line_keys(spark, root), min_share)
 
 
 def _baskets(tx: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from basketry.functions.orders import yyyymm
+from basketry.operators import itemsets
 from basketry.plans import mining, retail
 from basketry.plans.common import silver
 
@@ -14,6 +15,13 @@ def test_customer_estimates_within_five_percent(spark, odd):
         assert abs(est[month] - n) <= 0.05 * n, (month, est[month], n)
 
 
+def test_narrow_sketches_lose_no_pair(spark, small):
+    """However many pairs share a cell, the same pairs and shares come out."""
+    lines = silver(spark, small)
+    want = sorted(map(tuple, itemsets.frequent_pairs(lines, 0.002).collect()))
+    assert want and sorted(map(tuple, itemsets.frequent_pairs(lines, 0.002, width=40, depth=1).collect())) == want
+
+
 def test_pattern_size_stats_summarise_patterns(spark, small):
     patterns = mining.frequent_patterns(spark, small, 0.01)
     stats = {r["itemset_size"]: (r["pattern_count"], r["max_support"]) for r in
