@@ -145,11 +145,12 @@ def recommendations(basket_rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     Equal baskets are matched once.  Rules are found by the first antecedent item (an
     equi-join) and then checked for full containment, so no basket is paired with
-    every rule.
+    every rule.  Both joins are merge joins: Spark takes stored baskets for small, by the
+    size of the files they came from, and would send all of them through the driver.
     """
     keyed = rules.select(F.col("antecedent")[0].alias("item"), "antecedent", "consequent")
     items = basket_rows.select("items").distinct().select("items", F.explode("items").alias("item"))
-    hits = items.join(keyed, "item").where(F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x)))
+    hits = items.join(keyed.hint("merge"), "item").where(F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x)))
     offers = hits.groupBy("items").agg(F.flatten(F.collect_set("consequent")).alias("offers"))
     offers = offers.select("items", F.sort_array(F.array_except("offers", "items")).alias("recommended"))
-    return basket_rows.join(offers.where(F.size("recommended") > 0), "items").select("tid", "recommended")
+    return basket_rows.join(offers.where(F.size("recommended") > 0).hint("merge"), "items").select("tid", "recommended")
