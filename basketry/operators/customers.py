@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import with_silver
-from basketry.session import checkpoint_root
+from basketry.session import checkpoint_root, shuffle_parts
 
 CUTOFF = _dt.date(2025, 4, 1)
 
@@ -45,6 +45,10 @@ def customer_recommendations(lines: DataFrame, k: int = 10, cutoff: _dt.date = C
     products add: how much more often their buyers bought it, on average.  Each product
     keeps its ``related`` strongest relations.  Popular products fill the list, so it is
     shorter than ``k`` only if fewer products remain.  Later lines are not read.
+
+    The products of a customer come together, in as many parts as the session shuffles
+    to.  Their offers, many times as many rows, are added up and ranked where they arise; only
+    tables of the catalogue (``related`` rows a product) are sent there.
     """
     checkpoint_root(lines.sparkSession)
     bought = lines.where(F.col("orderDate") < F.lit(cutoff)).select("customerID", "productID").distinct().checkpoint()
@@ -53,22 +57,29 @@ def customer_recommendations(lines: DataFrame, k: int = 10, cutoff: _dt.date = C
     ranked = popular.select("productID", F.row_number().over(Window.orderBy(F.desc("buyers"), "productID")).alias("place"))
 
     other = bought.withColumnRenamed("productID", "other")
-    both = bought.join(other, "customerID").where("productID != other").groupBy("productID", "other").agg(F.count("*").alias("both"))
+    both = (bought.join(other.hint("merge"), "customerID").where("productID != other")
+            .groupBy("productID", "other").agg(F.count("*").alias("both")))
     shares = popular.select(F.col("productID").alias("other"), (F.col("buyers") / customers).alias("share"))
     gains = both.join(popular, "productID").join(shares, "other").withColumn("gain", F.col("both") / F.col("buyers") - F.col("share"))
     strongest = Window.partitionBy("productID").orderBy(F.desc("gain"), "other")
-    gains = (gains.where("gain > 0").withColumn("n", F.row_number().over(strongest)).where(F.col("n") <= related)
-             .select("productID", "other", "gain").checkpoint())
-
-    sizes = bought.groupBy("customerID").agg(F.count("*").cast("int").alias("products"))
+    gains = gains.where("gain > 0").withColumn("n", F.row_number().over(strongest)).where(F.col("n") <= related)
+
+    # what a product of a customer leads to: itself, which they have, and its related ones; what a place leads to
+    leads = (gains.selectExpr("'product' AS kind", "productID AS key", "other", "gain", "false AS has")
+             .unionAll(popular.selectExpr("'product'", "productID", "productID", "0D", "true"))
+             .unionAll(ranked.selectExpr("'place'", "place", "productID", "0D", "false")).join(shares, "other").checkpoint())
+    one = Window.partitionBy("customerID")
+    mine = bought.repartition(shuffle_parts(lines.sparkSession), "customerID").select(
+        "customerID", "productID", F.count("*").over(one).cast("int").alias("products"),
+        F.row_number().over(one.orderBy("productID")).alias("place"))
     # of the first products + k popular ones, at least k are new to the customer
-    filling = sizes.select("customerID", F.explode(F.sequence(F.lit(1), F.col("products") + k)).alias("place")).join(ranked, "place")
-    offers = (filling.select("customerID", "productID", F.lit(0.0).alias("gain"))
-              .unionAll(bought.join(gains, "productID").select("customerID", F.col("other").alias("productID"), "gain"))
-              .groupBy("customerID", "productID").agg(F.sum("gain").alias("gain"))
-              .join(bought, ["customerID", "productID"], "left_anti").join(sizes, "customerID")
-              .join(shares.withColumnRenamed("other", "productID"), "productID")
-              .withColumn("score", F.round(F.col("share") + F.col("gain") / F.col("products"), 9)))
+    places = F.when(F.col("place") == 1, F.concat(F.array("place"), F.sequence(F.col("products") + 1, F.col("products") + k))).otherwise(F.array("place"))
+    keys = F.array_append(F.transform(places, lambda p: F.struct(F.lit("place").alias("kind"), p.alias("key"))),
+                          F.struct(F.lit("product").alias("kind"), F.col("productID").alias("key")))
+    offers = (mine.select("customerID", "products", F.inline(keys)).join(F.broadcast(leads), ["kind", "key"])
+              .groupBy("customerID", F.col("other").alias("productID"))
+              .agg(F.sum("gain").alias("gain"), F.max("has").alias("has"), F.max("products").alias("products"), F.max("share").alias("share"))
+              .where("NOT has").withColumn("score", F.round(F.col("share") + F.col("gain") / F.col("products"), 9)))
     best = Window.partitionBy("customerID").orderBy(F.desc("score"), "productID")
     return (offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("customerID", "rank", "productID", "score"))

@@ -69,6 +69,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_parts(spark: SparkSession) -> int:
+    """The parts a shuffle has in this session.
+
+    Given to ``repartition`` it keeps small parts apart, for rows that grow to many times their number afterwards.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local helpers can use the path."""
     if path.startswith("file://"):

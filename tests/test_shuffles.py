@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from basketry.operators import rules
+from basketry.operators import cleaning, customers, rules
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
        "salesamount double, batch_id bigint, source_file string")
@@ -26,3 +26,10 @@ def test_stored_baskets_are_not_sent_to_every_task(spark):
     got = rules.recommendations(stored, rule)
     assert "Broadcast" not in plan(got)
     assert [tuple(r) for r in got.collect()] == [(2, [2])]
+
+
+def test_offers_of_a_customer_arise_in_one_place(spark):
+    got = customers.customer_recommendations(cleaning.silver_lines(raw_lines(spark)), k=2)
+    above, below = plan(got).split("hashpartitioning(customerID")
+    assert "Join" in above and "Join" not in below and "hashpartitioning" not in above + below
+    assert got.where("rank > 2").isEmpty() and not got.isEmpty()
