@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from basketry.operators import cleaning, customers, rules
+from basketry.operators import cleaning, customers, itemsets, rules
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
        "salesamount double, batch_id bigint, source_file string")
@@ -33,3 +33,11 @@ def test_offers_of_a_customer_arise_in_one_place(spark):
     above, below = plan(got).split("hashpartitioning(customerID")
     assert "Join" in above and "Join" not in below and "hashpartitioning" not in above + below
     assert got.where("rank > 2").isEmpty() and not got.isEmpty()
+
+
+def test_itemsets_are_counted_by_their_members_alone(spark):
+    got = itemsets.itemset_support(itemsets.fact_itemset(cleaning.silver_lines(raw_lines(spark))))
+    keys = [line.split("hashpartitioning(")[1] for line in plan(got).splitlines() if "hashpartitioning(" in line]
+    assert keys[0].startswith("itemset#") and keys[0].count("#") == 1
+    assert {(tuple(r.itemset), r.support_count) for r in got.where("itemset_size = 3").collect()} == \
+        {((0, 1, 2), 4), ((1, 2, 3), 3), ((2, 3, 4), 3)}
