@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from basketry.functions.orders import yyyymm
 from basketry.operators import cleaning, customers, itemsets, rules
+from basketry.sources.files import monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
        "salesamount double, batch_id bigint, source_file string")
@@ -41,3 +45,15 @@ def test_itemsets_are_counted_by_their_members_alone(spark):
     assert keys[0].startswith("itemset#") and keys[0].count("#") == 1
     assert {(tuple(r.itemset), r.support_count) for r in got.where("itemset_size = 3").collect()} == \
         {((0, 1, 2), 4), ((1, 2, 3), 3), ((2, 3, 4), 3)}
+
+
+def test_baskets_move_by_month_before_their_itemsets_are_formed(spark, tmp_path):
+    lines = cleaning.silver_lines(raw_lines(spark))
+    got = itemsets.fact_itemset(lines, by_month=True)
+    assert "itemset" in plan(got) and "itemset" not in plan(got).split("Exchange", 1)[1]
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    monthly_write(got, str(tmp_path / "sets"), yyyymm(F.col("orderDate")), together=True)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    stored = read_months(spark, str(tmp_path / "sets"), 202401, 202402)
+    want = itemsets.fact_itemset(lines).where("orderDate < '2024-03-01'")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))
