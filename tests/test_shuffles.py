@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from basketry.functions.orders import yyyymm
-from basketry.operators import cleaning, customers, itemsets, rules
+from basketry.operators import baskets, cleaning, customers, itemsets, rules
 from basketry.sources.files import monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
@@ -57,3 +57,10 @@ def test_baskets_move_by_month_before_their_itemsets_are_formed(spark, tmp_path)
     stored = read_months(spark, str(tmp_path / "sets"), 202401, 202402)
     want = itemsets.fact_itemset(lines).where("orderDate < '2024-03-01'")
     assert sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))
+
+
+def test_lines_are_shuffled_once_and_unsorted(spark):
+    lines = cleaning.silver_lines(raw_lines(spark))
+    for df in (lines, baskets.baskets_by_date(lines)):
+        assert plan(df).count("Exchange") == 1
+        assert "Sort" not in plan(df).split("Exchange")[1]
