@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from basketry.functions.orders import yyyymm
-from basketry.operators import baskets, cleaning, customers, itemsets, rules
+from basketry.operators import baskets, cleaning, customers, itemsets, quality, rules
 from basketry.sources.files import monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
@@ -64,3 +64,8 @@ def test_lines_are_shuffled_once_and_unsorted(spark):
     for df in (lines, baskets.baskets_by_date(lines)):
         assert plan(df).count("Exchange") == 1
         assert "Sort" not in plan(df).split("Exchange")[1]
+
+
+def test_unique_keys_are_not_counted_before_the_shuffle(spark):
+    got = quality.duplicate_keys(cleaning.clean_sales(raw_lines(spark)))
+    assert "Aggregate" not in plan(got).split("Exchange")[1]
