@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from basketry.functions.orders import yyyymm
-from basketry.operators import baskets, cleaning, customers, itemsets, quality, rules
+from basketry.operators import baskets, cleaning, customers, itemsets, quality, reports, rules
 from basketry.sources.files import monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
@@ -69,3 +69,11 @@ def test_lines_are_shuffled_once_and_unsorted(spark):
 def test_unique_keys_are_not_counted_before_the_shuffle(spark):
     got = quality.duplicate_keys(cleaning.clean_sales(raw_lines(spark)))
     assert "Aggregate" not in plan(got).split("Exchange")[1]
+
+
+def test_line_versions_are_not_sorted_before_the_shuffle(spark):
+    # Made-up arrival of the only batch.
+    arrivals = spark.createDataFrame([(1, dt.datetime(2024, 3, 5))], "batch_id bigint, arrived_at timestamp")
+    versions = reports.line_versions(raw_lines(spark), arrivals.select("batch_id", yyyymm(F.col("arrived_at")).alias("known_month")))
+    assert "SortAggregate" not in plan(versions).split("Exchange hashpartitioning(orderID")[1]
+    assert versions.count() == 30
