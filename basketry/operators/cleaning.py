@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.orders import clean_order_id
+from basketry.session import parts_for
 
 # The line key of an order line and the seven columns of the line schema.
 LINE_KEY = ("orderID", "orderDate", "customerID", "productID")
@@ -79,15 +80,16 @@ def valid_line(but: str | None = None) -> Column:
     return ok
 
 
-def latest_per_key(df: DataFrame, keys, order_by, meet_by=None) -> DataFrame:
+def latest_per_key(df: DataFrame, keys, order_by, meet_by=None, parts=()) -> DataFrame:
     """One row per key value: the row with the greatest ``order_by`` tuple; nulls sort lowest inside it.
 
     Few rows repeat a key, so they are not merged before the shuffle: each task would have
     to sort its whole part of the input for it.  Rows meet by ``meet_by``, some of the keys
-    (default all), and stay together by it for what follows.
+    (default all), and stay together by it for what follows.  ``parts`` may hold the number
+    of parts they are dealt to.
     """
     keys = list(keys)
-    df = df.repartition(*(meet_by or keys))
+    df = df.repartition(*parts, *(meet_by or keys))
     rest = [c for c in df.columns if c not in keys]
     order_by = list(order_by)
     tail = [c for c in rest if c not in order_by]
@@ -107,9 +109,10 @@ def silver_lines(raw: DataFrame) -> DataFrame:
     amount, so exact replays collapse.
 
     The lines of an order come together, so that baskets and other tables made per order
-    need no further shuffle.
+    need no further shuffle.  A larger table is dealt to more parts, so a task's share stays small.
     """
-    return latest_per_key(valid_lines(raw), LINE_KEY, ("batch_id", "productName", "quantity", "salesamount"), ["orderID"])
+    return latest_per_key(valid_lines(raw), LINE_KEY, ("batch_id", "productName", "quantity", "salesamount"), ["orderID"],
+                          parts_for(raw))
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:

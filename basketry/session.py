@@ -11,9 +11,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Spark takes rows of unknown size for the largest table there can be.
+_UNKNOWN_BYTES = 1 << 60
 
 
 def build_session(master: str = "local[*]", app: str = "basketry",
@@ -77,6 +79,22 @@ def shuffle_parts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Stored bytes whose lines make up one part of a shuffle: some half a million order lines.
+PART_BYTES = 8 << 20
+
+
+def parts_for(df: DataFrame) -> list[int]:
+    """How many parts a stored table needs in a shuffle, to put before the columns of ``repartition``.
+
+    The session's number is fixed, so the rows that a task holds and sorts would grow with the
+    table.  Where that number is enough, and where Spark can't tell the size, the list is empty
+    and the session's number holds.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    parts = -(-size // PART_BYTES)
+    return [parts] if shuffle_parts(df.sparkSession) < parts and size < _UNKNOWN_BYTES else []
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local helpers can use the path."""
     if path.startswith("file://"):

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from basketry import session
 from basketry.functions.orders import yyyymm
 from basketry.operators import baskets, cleaning, customers, itemsets, quality, reports, rules
 from basketry.sources.files import monthly_write, read_months
@@ -77,3 +78,16 @@ def test_line_versions_are_not_sorted_before_the_shuffle(spark):
     versions = reports.line_versions(raw_lines(spark), arrivals.select("batch_id", yyyymm(F.col("arrived_at")).alias("known_month")))
     assert "SortAggregate" not in plan(versions).split("Exchange hashpartitioning(orderID")[1]
     assert versions.count() == 30
+
+
+def test_larger_tables_are_dealt_to_more_parts(spark, tmp_path, monkeypatch):
+    raw_lines(spark).write.parquet(str(tmp_path / "lines"))
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    want = sorted(map(str, cleaning.silver_lines(stored).collect()))
+    assert session.parts_for(stored) == [] == session.parts_for(stored.checkpoint())
+    monkeypatch.setattr(session, "PART_BYTES", 100)
+    parts, = session.parts_for(stored)
+    assert parts > session.shuffle_parts(spark)
+    lines = cleaning.silver_lines(stored)
+    assert f", {parts})" in plan(lines)
+    assert sorted(map(str, lines.collect())) == want
