@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from basketry import session
 from basketry.functions.orders import yyyymm
-from basketry.operators import baskets, cleaning, customers, itemsets, quality, reports, rules
+from basketry.operators import baskets, cleaning, customers, itemsets, quality, reports, rules, star
 from basketry.sources.files import monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
@@ -91,3 +91,12 @@ def test_larger_tables_are_dealt_to_more_parts(spark, tmp_path, monkeypatch):
     lines = cleaning.silver_lines(stored)
     assert f", {parts})" in plan(lines)
     assert sorted(map(str, lines.collect())) == want
+
+
+def test_dimensions_of_the_plain_star_need_no_shuffled_lines(spark):
+    raw = raw_lines(spark)
+    lines = cleaning.silver_lines(raw)
+    alone, shared = star.plain_star(lines), star.plain_star(lines, cleaning.valid_lines(raw))
+    for name in ("dim_date", "dim_product"):
+        assert "hashpartitioning(orderID" not in plan(shared[name])
+        assert sorted(map(str, shared[name].collect())) == sorted(map(str, alone[name].collect()))
