@@ -100,3 +100,15 @@ def test_dimensions_of_the_plain_star_need_no_shuffled_lines(spark):
     for name in ("dim_date", "dim_product"):
         assert "hashpartitioning(orderID" not in plan(shared[name])
         assert sorted(map(str, shared[name].collect())) == sorted(map(str, alone[name].collect()))
+
+
+def test_orders_are_not_shuffled_for_each_total_of_the_cube(spark):
+    # Made-up catalogue and customers, one of them without a city.
+    products = spark.createDataFrame([(p, "even" if p % 2 == 0 else None) for p in range(5)], "productID int, category string")
+    shoppers = spark.createDataFrame([("c0", "Hue"), ("c1", None)], "customerID string, city string")
+    got = reports.sales_cube(cleaning.silver_lines(raw_lines(spark)), products, shoppers)
+    assert "Expand" not in plan(got)
+    rows = {tuple(r)[:6]: tuple(r)[6:] for r in got.collect()}
+    assert rows[None, None, None, True, True, True] == (30, 10, 4, 30, 60.0)
+    assert rows[None, None, "Hue", True, True, False] == (9, 3, 1, 9, 18.0)
+    assert rows[None, None, None, True, True, False] == (21, 7, 3, 21, 42.0)
