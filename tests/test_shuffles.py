@@ -93,6 +93,15 @@ def test_larger_tables_are_dealt_to_more_parts(spark, tmp_path, monkeypatch):
     assert sorted(map(str, lines.collect())) == want
 
 
+def test_keys_of_larger_tables_are_dealt_to_more_parts(spark, tmp_path, monkeypatch):
+    raw_lines(spark).unionAll(raw_lines(spark).limit(1)).write.parquet(str(tmp_path / "lines"))
+    cleaned = cleaning.clean_sales(spark.read.parquet(str(tmp_path / "lines")))
+    monkeypatch.setattr(session, "PART_BYTES", 100)
+    got = quality.duplicate_keys(cleaned)
+    assert f", {session.parts_for(cleaned)[0]})" in plan(got)
+    assert [r["row_count"] for r in got.collect()] == [2]
+
+
 def test_dimensions_of_the_plain_star_need_no_shuffled_lines(spark):
     raw = raw_lines(spark)
     lines = cleaning.silver_lines(raw)
