@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from basketry import session
 from basketry.functions.orders import yyyymm
 from basketry.operators import baskets, cleaning, customers, itemsets, quality, reports, rules, star
+from basketry.plans import retail
 from basketry.sources.files import monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
@@ -121,3 +122,22 @@ def test_orders_are_not_shuffled_for_each_total_of_the_cube(spark):
     assert rows[None, None, None, True, True, True] == (30, 10, 4, 30, 60.0)
     assert rows[None, None, "Hue", True, True, False] == (9, 3, 1, 9, 18.0)
     assert rows[None, None, None, True, True, False] == (21, 7, 3, 21, 42.0)
+
+
+def test_partial_baskets_of_many_loads_share_files_and_meet_once(spark, tmp_path):
+    load = F.substring("orderID", 5, 9).cast("bigint") % 10
+    raw = raw_lines(spark).withColumn("batch_id", load)
+    raw.write.parquet(str(tmp_path / "all" / "order_lines.parquet"))
+    out = tmp_path / "partials"
+    got = retail.merge_basket_partials(spark, str(tmp_path / "all"), str(out))
+    assert len(list(out.rglob("*.parquet"))) < 10
+    assert plan(got).count("hashpartitioning(") == 1
+    want = sorted(map(str, baskets.baskets_by_date(cleaning.silver_lines(raw)).collect()))
+    assert sorted(map(str, got.collect())) == want
+    again = retail.merge_basket_partials(spark, str(tmp_path / "all"), str(out))
+    assert sorted(map(str, again.collect())) == want
+    # Made-up correction: load 3 comes again with one line of its order, the other loads stay.
+    raw.where("batch_id = 3 AND productID = 0").write.parquet(str(tmp_path / "one" / "order_lines.parquet"))
+    sizes = {r["orderID"]: r["product_count"]
+             for r in retail.merge_basket_partials(spark, str(tmp_path / "one"), str(out)).collect()}
+    assert sizes == {o: 1 if o == 3 else 3 for o in range(10)}
