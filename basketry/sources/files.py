@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.orders import yyyymm
+from basketry.session import parts_for
 
 
 # How order lines are written as CSV: blanks count, and a quote in a quoted value is doubled.
@@ -146,7 +147,7 @@ def clustered_write(df: DataFrame, path: str, date_col: str = "orderDate",
     partition folder.  Returns the written table read back.
     """
     spark = df.sparkSession
-    number = [partitions] if partitions else []  # without one, adaptive execution sizes the partitions
+    number = [partitions] if partitions else parts_for(df)  # a larger table is dealt to more, so tasks sort in memory
     out = df.withColumn("yyyymm", yyyymm(F.col(date_col)))
     out = out.repartitionByRange(*number, "yyyymm", *sort_by).sortWithinPartitions("yyyymm", *sort_by)
     # A full replace: months absent from the new rows must not survive.

@@ -8,7 +8,7 @@ from basketry import session
 from basketry.functions.orders import yyyymm
 from basketry.operators import baskets, cleaning, customers, itemsets, quality, reports, rules, star
 from basketry.plans import retail
-from basketry.sources.files import monthly_write, read_months
+from basketry.sources.files import clustered_write, monthly_write, read_months
 
 RAW = ("orderID string, orderdate date, productID int, productName string, customerID string, quantity int, "
        "salesamount double, batch_id bigint, source_file string")
@@ -141,3 +141,13 @@ def test_partial_baskets_of_many_loads_share_files_and_meet_once(spark, tmp_path
     sizes = {r["orderID"]: r["product_count"]
              for r in retail.merge_basket_partials(spark, str(tmp_path / "one"), str(out)).collect()}
     assert sizes == {o: 1 if o == 3 else 3 for o in range(10)}
+
+
+def test_clustered_rows_of_larger_tables_are_dealt_to_more_parts(spark, tmp_path, monkeypatch):
+    lines = cleaning.silver_lines(raw_lines(spark)).where("orderDate = '2024-01-02'")
+    lines.write.parquet(str(tmp_path / "lines"))
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    monkeypatch.setattr(session, "PART_BYTES", 100)
+    got = clustered_write(stored, str(tmp_path / "fact"))
+    assert len(got.inputFiles()) > session.shuffle_parts(spark)
+    assert sorted(map(str, got.drop("yyyymm").collect())) == sorted(map(str, stored.collect()))
