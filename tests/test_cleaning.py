@@ -110,3 +110,19 @@ def test_merge_rewrites_only_the_months_of_the_batch(spark, tmp_path):
     assert sorted(before) == ["0", "202405", "202406"]
     assert [m for m in after if after[m] != before[m]] == ["202406"]
     assert sorted(map(tuple, merged.collect())) == [first[0], second[0], first[2]]
+
+
+def test_merging_a_batch_writes_its_own_lines_alone(spark, tmp_path):
+    table = str(tmp_path / "lines")
+    schema = ("orderID int, orderDate date, productID int, productName string, customerID string, quantity int, "
+              "salesamount double, batch_id bigint, source_file string")
+    # Made-up lines of one month: each batch corrects the first order and adds one.
+    batches = [[(0, dt.date(2024, 5, 1), 1, "Tea", "c", n, 1.0, n, "f"), (n, dt.date(2024, 5, 2), 1, "Tea", "c", 1, 1.0, n, "f")]
+               for n in range(1, 19)]
+    merged = incremental.merge_batches(spark, table, [spark.createDataFrame(b, schema) for b in batches])
+    assert sorted(map(tuple, merged.collect())) == [batches[-1][0]] + [b[1] for b in batches]
+    stored = tables.leveled_versions(spark, table)
+    assert [level for level, _ in stored] == [1, 0, 0]  # sixteen batches merged, two as they came
+    assert [spark.read.parquet(path).count() for _, path in stored] == [17, 2, 2]
+    again = incremental.merge_batch(spark, table, spark.createDataFrame(batches[3], schema))
+    assert sorted(map(tuple, again.collect())) == [batches[-1][0]] + [b[1] for b in batches]
